@@ -355,3 +355,37 @@ SELECT as_of, count(*) FILTER (WHERE present AND last_order_date IS NULL) AS nev
        count(*) FILTER (WHERE as_of - last_order_date >= 120) AS churned,
        count(*) FILTER (WHERE as_of - last_order_date < 120) AS recent
 FROM months LEFT JOIN st USING (as_of) GROUP BY as_of"""
+
+# --- jobs ----------------------------------------------------------------------------
+
+LOAD_CUSTOMER_HISTORY_SQL = f"WITH {CUSTOMER_HISTORY_CTE} SELECT * FROM ch"
+LOAD_ITEM_HISTORY_SQL = f"WITH {ITEM_HISTORY_CTE} SELECT * FROM ih"
+LOAD_DATE_HISTORY_SQL = f"WITH {DATE_HISTORY_CTE} SELECT * FROM dh"
+
+# The incrementally maintained mart equals the full recompute.
+MONTHLY_SALES_INCREMENTAL_SQL = MONTHLY_CATEGORY_SALES_SQL
+
+_LAST_LANDING_DAY = ("(SELECT CAST(max(t) AS DATE) FROM (SELECT max(bronze_ingestion_ts) AS t FROM store_sales "
+                     "UNION ALL SELECT max(bronze_ingestion_ts) FROM customer_dim UNION ALL "
+                     "SELECT max(bronze_ingestion_ts) FROM item_dim UNION ALL SELECT max(bronze_ingestion_ts) "
+                     "FROM date_dim))")
+
+DAILY_REFRESH_SQL = CUSTOMER_CHURN_120_SQL.replace("DATE '2025-01-01'", _LAST_LANDING_DAY)
+
+INGEST_RAW_LEDGERS_SQL = " UNION ALL ".join(
+    f"SELECT * REPLACE (TIMESTAMP '{t}' AS {STAMP}) FROM store_sales"
+    for t in ("2027-01-01 00:00:00", "2027-01-02 00:00:00"))
+
+REATTACH_LOST_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("store_sales", "customer_dim", "item_dim", "date_dim"))
+
+PARTITION_FACT_BY_SALE_DATE_SQL = (f"WITH {FACT_CTES} SELECT ss_sold_date_sk, count(*) AS row_count "
+                                   f"FROM fact GROUP BY ss_sold_date_sk")
+
+_FACT_LAYOUT_OUT = ("ss_sold_date_sk, ss_item_sk, ss_customer_sk, ss_ticket_number, ss_quantity, "
+                    "ss_sales_price, ss_net_paid")
+
+# Layout jobs return the fact unchanged.
+COMPACT_FACT_FILES_SQL = f"WITH {FACT_CTES} SELECT {_FACT_LAYOUT_OUT} FROM fact"
+WEEKLY_ZORDER_MAINTENANCE_SQL = COMPACT_FACT_FILES_SQL
