@@ -389,3 +389,17 @@ _FACT_LAYOUT_OUT = ("ss_sold_date_sk, ss_item_sk, ss_customer_sk, ss_ticket_numb
 # Layout jobs return the fact unchanged.
 COMPACT_FACT_FILES_SQL = f"WITH {FACT_CTES} SELECT {_FACT_LAYOUT_OUT} FROM fact"
 WEEKLY_ZORDER_MAINTENANCE_SQL = COMPACT_FACT_FILES_SQL
+
+# --- streams: their final state equals the batch results -----------------------------------
+
+STREAM_REJECTED_SALES_SQL = f"""
+SELECT ss_sold_date_sk, ss_item_sk, ss_customer_sk, ss_ticket_number, ss_quantity, ss_sales_price, {STAMP},
+       reject_reason FROM ({REJECTED_SALES_QUARANTINE_SQL})"""
+
+STREAM_SALES_TO_FACT_SQL = (f"WITH {FACT_CTES} SELECT ss_item_sk, ss_ticket_number, ss_sold_date_sk, "
+                            f"ss_customer_sk, ss_quantity, ss_sales_price, ss_net_paid, {STAMP} FROM fact")
+
+STREAM_MONTHLY_CATEGORY_SALES_SQL = MONTHLY_CATEGORY_SALES_SQL
+
+STREAM_CUSTOMER_HISTORY_SQL = (f"WITH {CUSTOMER_HISTORY_CTE} SELECT c_customer_sk, c_first_name, c_last_name, "
+                               f"c_email_address, is_active, valid_from, valid_to FROM ch")
