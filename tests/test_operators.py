@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import CUSTOMER_SCHEMA, ITEM_SCHEMA, customer, item, sale, sales_df, ts
 from tillroll.functions.rows import greatest_row
 from tillroll.functions.rules import CHURNED, NEVER_ORDERED, recency_status, reject_reason
-from tillroll.operators.aggregate import sum_by_group
+from tillroll.operators.aggregate import filter_lapsed, sum_by_group
 from tillroll.operators.clean import clean_fact, enforce_types, typed_sales
 from tillroll.operators.history import build_history, delivery_rows, merge_scd2, version_changes, versions_as_of
 from tillroll.operators.incremental import FLOOR_TS, extract_incremental, watermark_value
@@ -157,3 +157,8 @@ def test_churn_boundary_is_inclusive(spark):
 def test_typed_sales_keeps_every_row(spark):
     df = sales_df(spark, [sale(1, 1, 1, "1.00", ts(1))] * 3 + [sale(None, None, None, None, ts(1))])
     assert typed_sales(df).count() == 4
+
+
+def test_filter_lapsed_keeps_never_and_boundary_day(spark):
+    df = spark.createDataFrame([(1, dt.date(2001, 4, 4)), (2, dt.date(2001, 4, 3)), (3, None)], "c int, last date")
+    assert sorted(r.c for r in filter_lapsed(df, "last", dt.date(2001, 8, 1)).collect()) == [2, 3]

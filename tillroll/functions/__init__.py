@@ -7,6 +7,7 @@ from tillroll.functions.rules import (
     RECENT,
     churn_label,
     days_since,
+    is_lapsed,
     is_valid_sale,
     lateness_bucket,
     reject_reason,
@@ -20,6 +21,7 @@ __all__ = [
     "churn_label",
     "content_equal",
     "days_since",
+    "is_lapsed",
     "greatest_row",
     "is_valid_sale",
     "lateness_bucket",

@@ -73,6 +73,12 @@ def recency_status(days: str | Column, threshold: int = 120) -> Column:
             .otherwise(F.lit(RECENT)))
 
 
+def is_lapsed(last_col: str | Column, as_of: dt.date | str | Column | None = None, days: int = 120) -> Column:
+    """No purchase at all, or the last one at least ``days`` before ``as_of`` (the boundary day counts)."""
+    c = F.col(last_col) if isinstance(last_col, str) else last_col
+    return c.isNull() | (days_since(c, as_of) >= days)
+
+
 def lateness_bucket(lag_days: str | Column) -> Column:
     """Bucket the days between sale and arrival for the late-arrival report."""
     d = F.col(lag_days) if isinstance(lag_days, str) else lag_days
