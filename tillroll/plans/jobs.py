@@ -17,8 +17,8 @@ Clean fact
 Monthly sales mart
     Maintained through ``sales_by_date_item``, a small table of sums per
     (date key, item) -- bounded by calendar x items, not by sales volume.
-    Date partitions rewritten since the mart's watermark are re-aggregated
-    whole (corrections and moved sales need no retraction logic), and the
+    Date partitions the fact load logged as rewritten since the mart's
+    watermark are re-aggregated whole (corrections and moved sales need no retraction logic), and the
     published mart is regrouped from it against the current calendar and
     item versions, so it always equals a full recompute.
 """
@@ -31,7 +31,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.rules import CHURNED
 from tillroll.operators.clean import SALE_KEYS, STAMP, clean_fact, stamp_audit, ts_literal
 from tillroll.operators.history import build_history, delivery_rows, filter_current, merge_scd2
 from tillroll.operators.incremental import FLOOR_TS, extract_incremental, skip_if_empty
@@ -40,7 +39,7 @@ from tillroll.operators.merge import changed_rows
 from tillroll.plans.marts import churn_list
 from tillroll.plans.sales_reports import rejected_sales
 from tillroll.sources import fs
-from tillroll.sources.ledgers import DIMENSION_KEYS, LEDGERS
+from tillroll.sources.ledgers import DIMENSION_KEYS, LEDGERS, read_ledger
 from tillroll.sources.tables import (
     Warehouse,
     append_batch,
@@ -57,6 +56,7 @@ DATE_COL = "ss_sold_date_sk"
 SILVER = "silver_ingestion_ts"
 FACT = ("clean", "store_sales")
 REJECTS = ("clean", "store_sales_rejects")
+PARTITION_LOG = ("clean", "store_sales_partition_log")
 BASE = ("marts", "sales_by_date_item")
 MART = ("marts", "monthly_category_sales")
 CHURN = ("marts", "customer_churn_120")
@@ -140,7 +140,7 @@ def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = Tr
     batch = clean_fact(inc).withColumn(SILVER, ts_literal(hi))
     target = _fact_table(wh)
     if target is None:
-        create_table(batch, wh.name(*FACT), wh.path(*FACT), [DATE_COL])
+        create_fact(wh, batch, hi)
         commit_watermark(wh, *FACT, hi)
         return True
     apply_fact_batch(wh, target, batch, hi)
@@ -148,6 +148,25 @@ def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = Tr
     return True
 
 
+def log_rewritten_partitions(wh: Warehouse, dates, at: dt.datetime) -> None:
+    """Record which fact partitions a run rewrote (or emptied), for the marts to refresh.
+
+    Readers of the log re-aggregate whole partitions, so recording a
+    partition twice, or one whose swap then failed, only costs a re-read.
+    """
+    if not dates:
+        return
+    rows = [(int(d), at) for d in sorted(set(dates))]
+    df = wh.spark.createDataFrame(rows, f"{DATE_COL} int, rewritten_at timestamp_ntz")
+    append_batch(df, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
+
+
+def create_fact(wh: Warehouse, batch: DataFrame, run_ts: dt.datetime) -> None:
+    """First load of the clean fact, with every written partition logged."""
+    create_table(batch, wh.name(*FACT), wh.path(*FACT), [DATE_COL])
+    log_rewritten_partitions(wh, _fact_partitions(wh), run_ts)
+
+
 def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts: dt.datetime,
                      newest_wins: bool = False) -> list:
     """Upsert a batch (unique per key) into the fact by rewriting touched partitions.
@@ -180,7 +199,11 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
             .join(upserts.select(*SALE_KEYS), SALE_KEYS, "left_anti")
             .withColumn(SILVER, ts_literal(run_ts)))
     new_parts = keep.select(*batch.columns).unionByName(upserts.withColumn(SILVER, ts_literal(run_ts)))
+    # Logged before the swap (a crash then costs a harmless re-read) and after it
+    # (so a mart refreshed in between still sees the new contents).
+    log_rewritten_partitions(wh, touched, run_ts)
     replace_partitions(wh, new_parts, *FACT, DATE_COL, touched)
+    log_rewritten_partitions(wh, touched, run_ts)
     return touched
 
 
@@ -222,8 +245,13 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     if fact is None:
         return None
     wm = read_watermark(wh, *BASE) or FLOOR_TS
-    fresh = fact.filter(F.col(SILVER) > ts_literal(wm)).agg(
-        F.max(SILVER).alias("hi"), F.collect_set(DATE_COL).alias("dates")).first()
+    log = reattach_table(spark, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
+    if log is None:
+        # A fact loaded without a partition log: treat every partition as rewritten now.
+        log_rewritten_partitions(wh, _fact_partitions(wh), run_ts or FLOOR_TS + dt.timedelta(microseconds=1))
+        log = reattach_table(spark, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
+    fresh = log.filter(F.col("rewritten_at") > ts_literal(wm)).agg(
+        F.max("rewritten_at").alias("hi"), F.collect_set(DATE_COL).alias("dates")).first()
     base_path = wh.path(*BASE)
     if fresh["hi"] is not None:
         changed = sorted(fresh["dates"])
@@ -328,9 +356,5 @@ def replay(wh: Warehouse, sources: Mapping[str, DataFrame], daily_runs: int | No
 
 def ledger_sources(spark: SparkSession, folder: str, names: Sequence[str] = LEDGERS) -> dict[str, DataFrame]:
     """The delivered ledgers of ``folder`` as landing sources."""
-    from tillroll.sources.ledgers import read_ledger
     return {n: read_ledger(spark, folder, n) for n in names}
 
-
-def churned_only(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("churn_status") == CHURNED)

@@ -77,7 +77,7 @@ def _upsert_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: int, then=Non
         return
     target = jobs._fact_table(wh)
     if target is None:
-        create_table(fresh, wh.name(*jobs.FACT), wh.path(*jobs.FACT), [jobs.DATE_COL])
+        jobs.create_fact(wh, fresh, run_ts)
     else:
         jobs.apply_fact_batch(wh, target, fresh, run_ts, newest_wins=True)
     if then is not None:
