@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources import fs
+
 
 def partition_file_stats(table: DataFrame, col: str) -> DataFrame:
     """Files and bytes per partition value, from the scan's ``_metadata`` column.
@@ -24,11 +26,17 @@ def partition_file_stats(table: DataFrame, col: str) -> DataFrame:
     return per_file.groupBy(col).agg(F.count(F.lit(1)).alias("files"), F.sum("_s").alias("bytes"))
 
 
-def fragmented_partitions(table: DataFrame, col: str, target_bytes: int) -> list:
-    """Partition values holding more files than their size needs at ``target_bytes`` per file."""
-    stats = partition_file_stats(table, col)
-    need = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes)))
-    return sorted(r[0] for r in stats.filter(F.col("files") > need).select(col).collect())
+def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes: int) -> list[str]:
+    """Partition values of ``col`` holding more files than their size needs at ``target_bytes``.
+
+    Decided from a listing of the partition directories, without reading data.
+    """
+    out = []
+    for name, (files, size) in fs.partition_files(spark, path).items():
+        key, _, value = name.partition("=")
+        if key == col and files > max(1, math.ceil(size / target_bytes)):
+            out.append(value)
+    return sorted(out)
 
 
 def _scaled(c: Column, lo, hi, bits: int) -> Column:

@@ -37,10 +37,13 @@ def compact_files(wh: Warehouse, layer: str, table: str, col: str, target_bytes:
     Returns the partition values rewritten.  Rows do not change.
     """
     t = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
-    frag = fragmented_partitions(t, col, target_bytes)
+    dtype = t.schema[col].dataType
+    frag = [v for v in fragmented_partitions(wh.spark, wh.path(layer, table), col, target_bytes)]
     if frag:
-        replace_partitions(wh, t.filter(F.col(col).isin(frag)), layer, table, col, frag)
-    return frag
+        values = [int(v) if dtype.typeName() in ("integer", "long", "short") else v for v in frag]
+        replace_partitions(wh, t.filter(F.col(col).isin(values)), layer, table, col, values)
+        return values
+    return []
 
 
 def zorder_table(wh: Warehouse, layer: str, table: str, cols, by: str, rows_per_file: int = 1_000_000) -> DataFrame:
@@ -99,12 +102,6 @@ def partition_fact_by_sale_date(spark: SparkSession, folder: str, daily_runs: in
     return back.groupBy(jobs.DATE_COL).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def fact_file_report(wh: Warehouse) -> DataFrame:
-    """Files and bytes per date partition of the clean fact."""
-    from tillroll.operators.layout import partition_file_stats
-    return partition_file_stats(spark_table(wh, *jobs.FACT), jobs.DATE_COL)
-
-
-def spark_table(wh: Warehouse, layer: str, table: str) -> DataFrame:
-    return reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
-
+def fact_file_report(wh: Warehouse) -> dict[str, tuple[int, int]]:
+    """Files and bytes per date partition of the clean fact (from a listing)."""
+    return fs.partition_files(wh.spark, wh.path(*jobs.FACT))

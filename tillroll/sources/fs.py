@@ -46,3 +46,23 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def partition_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Data files and bytes under each visible partition directory of ``path``.
+
+    A metadata-only listing (no file is opened), keyed by directory name,
+    e.g. ``{"ss_sold_date_sk=2459581": (3, 1048576)}``.
+    """
+    p, fs = _path(spark, path)
+    out = {}
+    if not fs.exists(p):
+        return out
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not st.isDirectory() or name.startswith(("_", ".")) or "=" not in name:
+            continue
+        files = [f for f in fs.listStatus(st.getPath())
+                 if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+        out[name] = (len(files), sum(int(f.getLen()) for f in files))
+    return out
