@@ -273,6 +273,13 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     items = history_table(wh, "item_dim")
     if base is None or dates is None or items is None:
         return None
+    # Republish only when the sums or a dimension the mart joins moved since the last publish.
+    inputs = max(source_hi, read_watermark(wh, "clean", "date_dim") or FLOOR_TS,
+                 read_watermark(wh, "clean", "item_dim") or FLOOR_TS)
+    published = read_watermark(wh, *MART)
+    if (fresh["hi"] is None and published is not None and inputs <= published
+            and table_present(spark, wh.path(*MART))):
+        return reattach_table(spark, wh.name(*MART), wh.path(*MART))
     d = broadcast_if_small(filter_current(dates).select("d_date_sk", "d_year", "d_moy"))
     i = broadcast_if_small(filter_current(items).select("i_item_sk", "i_category"))
     mart = (base.join(d, base[DATE_COL] == d["d_date_sk"], "inner")
@@ -283,7 +290,9 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
                  F.sum("revenue").cast("decimal(17,2)").alias("total_revenue"))
             .withColumn("gold_update_ts", ts_literal(run_ts))
             .withColumn("source_max_ts", ts_literal(source_hi)))
-    return replace_table(wh, mart, *MART, ["sales_year", "sales_month"])
+    out = replace_table(wh, mart, *MART, ["sales_year", "sales_month"])
+    commit_watermark(wh, *MART, inputs)
+    return out
 
 
 def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:

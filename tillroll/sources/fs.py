@@ -66,3 +66,33 @@ def partition_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]
                  if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
         out[name] = (len(files), sum(int(f.getLen()) for f in files))
     return out
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small new file holding ``text`` (refuses to overwrite)."""
+    p, fs = _path(spark, path)
+    fs.mkdirs(p.getParent())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    p, fs = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly under ``path``."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.isFile() and not st.getPath().getName().startswith(("_", ".")))

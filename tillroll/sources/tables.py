@@ -14,6 +14,8 @@ folders are hidden from Parquet readers (leading underscore).
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -201,15 +203,25 @@ def replace_partitions(wh: Warehouse, df: DataFrame, layer: str, table: str, col
     return spark.table(name)
 
 
+def _watermark_dir(wh: Warehouse, layer: str, table: str) -> str:
+    return f"{wh.root.rstrip('/')}/{layer}/_watermarks/{table}"
+
+
 def read_watermark(wh: Warehouse, layer: str, table: str):
-    """The committed high watermark of a table, or None before its first commit."""
-    path = wh.path(layer, f"{table}__watermark")
-    if not table_present(wh.spark, path):
+    """The committed high watermark of a table, or None before its first commit.
+
+    Each commit is a new small marker file named by a sortable run id; the
+    newest one holds the current watermark.  Markers are never rewritten.
+    """
+    names = fs.list_files(wh.spark, _watermark_dir(wh, layer, table))
+    if not names:
         return None
-    return wh.spark.read.parquet(path).agg(F.max("high_watermark")).first()[0]
+    text = fs.read_text(wh.spark, f"{_watermark_dir(wh, layer, table)}/{names[-1]}")
+    return dt.datetime.fromisoformat(json.loads(text)["high_watermark"])
 
 
 def commit_watermark(wh: Warehouse, layer: str, table: str, ts) -> None:
     """Record a table's high watermark; written last, so a failed run is re-run whole."""
-    df = wh.spark.range(1).select(F.lit(ts).cast("timestamp_ntz").alias("high_watermark"))
-    replace_table(wh, df, layer, f"{table}__watermark")
+    stamp = ts if isinstance(ts, dt.datetime) else dt.datetime.fromisoformat(str(ts))
+    body = json.dumps({"high_watermark": stamp.isoformat()})
+    fs.write_text(wh.spark, f"{_watermark_dir(wh, layer, table)}/{run_id()}.json", body)
