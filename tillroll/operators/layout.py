@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import fs
+from tillroll.sources.tables import Warehouse, reattach_table, replace_partitions
+
+# Files are compacted towards this size.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def partition_file_stats(table: DataFrame, col: str) -> DataFrame:
@@ -26,19 +30,40 @@ def partition_file_stats(table: DataFrame, col: str) -> DataFrame:
     return per_file.groupBy(col).agg(F.count(F.lit(1)).alias("files"), F.sum("_s").alias("bytes"))
 
 
-def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes: int) -> list[str]:
+def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes: int, only=None) -> list[str]:
     """Partition values of ``col`` holding more files than their size needs at ``target_bytes``.
 
-    Decided from a listing of the partition directories, without reading data.
+    Decided from a listing of the partition directories (only those of the
+    values in ``only`` when given), without reading data.
     """
     out = []
-    for name, (files, size) in fs.partition_files(spark, path).items():
+    names = None if only is None else [f"{col}={v}" for v in only]
+    for name, (files, size) in fs.partition_files(spark, path, names).items():
         key, _, value = name.partition("=")
         if key == col and files > max(1, math.ceil(size / target_bytes)):
             out.append(value)
     return sorted(out)
 
 
+def compact_files(wh: Warehouse, layer: str, table: str, col: str, target_bytes: int = TARGET_FILE_BYTES,
+                  only=None) -> list:
+    """Rewrite fragmented partitions of ``col`` into few files; others keep theirs.
+
+    ``only`` restricts the check to some partition values (those a run just
+    wrote).  Returns the partition values rewritten.  Rows do not change.
+    """
+    t = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
+    if t is None:
+        return []
+    dtype = t.schema[col].dataType
+    frag = fragmented_partitions(wh.spark, wh.path(layer, table), col, target_bytes, only)
+    if frag:
+        values = [int(v) if dtype.typeName() in ("integer", "long", "short") else v for v in frag]
+        replace_partitions(wh, t.filter(F.col(col).isin(values)), layer, table, col, values)
+        return values
+    return []
+
+
 def _scaled(c: Column, lo, hi, bits: int) -> Column:
     top = (1 << bits) - 1
     span = max(float(hi) - float(lo), 1.0) if lo is not None and hi is not None else 1.0

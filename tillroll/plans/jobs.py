@@ -35,6 +35,7 @@ from tillroll.operators.clean import SALE_KEYS, STAMP, clean_fact, stamp_audit,
 from tillroll.operators.history import build_history, delivery_rows, filter_current, merge_scd2
 from tillroll.operators.incremental import FLOOR_TS, extract_incremental, skip_if_empty
 from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.layout import compact_files
 from tillroll.operators.merge import changed_rows
 from tillroll.plans.marts import churn_list
 from tillroll.plans.sales_reports import rejected_sales
@@ -120,8 +121,9 @@ def quarantine_rejects(wh: Warehouse, increment: DataFrame, watermark: dt.dateti
     replace_partitions(wh, rej, *REJECTS, "loaded_after", [after])
 
 
-def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = True) -> bool:
-    """Load new sales rows into the clean fact; returns False when nothing was new.
+def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = True) -> list | bool:
+    """Load new sales rows into the clean fact; returns False when nothing was new,
+    else the date partitions written.
 
     Typed, validated, reduced to the newest valid row per (item, ticket),
     compared with the fact: new keys are inserted, changed rows replaced and
@@ -142,10 +144,10 @@ def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = Tr
     if target is None:
         create_fact(wh, batch, hi)
         commit_watermark(wh, *FACT, hi)
-        return True
-    apply_fact_batch(wh, target, batch, hi)
+        return _fact_partitions(wh)
+    touched = apply_fact_batch(wh, target, batch, hi)
     commit_watermark(wh, *FACT, hi)
-    return True
+    return touched
 
 
 def log_rewritten_partitions(wh: Warehouse, dates, at: dt.datetime) -> None:
@@ -318,7 +320,7 @@ def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:
 
 # --- whole runs ------------------------------------------------------------------------
 
-STAGES = ("land", "fact", "dimensions", "sales_mart", "churn")
+STAGES = ("land", "fact", "compact", "dimensions", "sales_mart", "churn")
 
 
 def run_pipeline(wh: Warehouse, sources: Mapping[str, DataFrame], until: dt.datetime, as_of: dt.date,
@@ -327,7 +329,9 @@ def run_pipeline(wh: Warehouse, sources: Mapping[str, DataFrame], until: dt.date
     if "land" in stages:
         land_delivered(wh, sources, until)
     if "fact" in stages and raw_table(wh, "store_sales") is not None:
-        load_fact(wh)
+        written = load_fact(wh)
+        if "compact" in stages and written:
+            compact_files(wh, *FACT, DATE_COL, only=written)
     if "dimensions" in stages:
         for name in dimensions:
             if raw_table(wh, name) is not None:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.layout import fragmented_partitions, zorder_cluster
+from tillroll.operators.layout import TARGET_FILE_BYTES, compact_files, zorder_cluster
 from tillroll.plans import jobs
 from tillroll.plans.pipeline_queries import DAILY_RUNS, new_warehouse
 from tillroll.sources import fs
-from tillroll.sources.tables import LAYERS, Warehouse, reattach_table, replace_partitions, replace_table, write_sized
+from tillroll.sources.tables import LAYERS, Warehouse, reattach_table, replace_table, write_sized
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 FACT_OUT = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_number", "ss_quantity",
             "ss_sales_price", "ss_net_paid"]
 
@@ -31,21 +30,6 @@ def reattach_all(wh: Warehouse) -> list[str]:
     return found
 
 
-def compact_files(wh: Warehouse, layer: str, table: str, col: str, target_bytes: int = TARGET_FILE_BYTES) -> list:
-    """Rewrite fragmented partitions of ``col`` into few files; others keep theirs.
-
-    Returns the partition values rewritten.  Rows do not change.
-    """
-    t = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
-    dtype = t.schema[col].dataType
-    frag = [v for v in fragmented_partitions(wh.spark, wh.path(layer, table), col, target_bytes)]
-    if frag:
-        values = [int(v) if dtype.typeName() in ("integer", "long", "short") else v for v in frag]
-        replace_partitions(wh, t.filter(F.col(col).isin(values)), layer, table, col, values)
-        return values
-    return []
-
-
 def zorder_table(wh: Warehouse, layer: str, table: str, cols, by: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite a partitioned table clustered on ``cols`` inside each ``by`` partition.
 

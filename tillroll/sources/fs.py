@@ -48,21 +48,28 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def partition_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+def partition_files(spark: SparkSession, path: str, names=None) -> dict[str, tuple[int, int]]:
     """Data files and bytes under each visible partition directory of ``path``.
 
     A metadata-only listing (no file is opened), keyed by directory name,
-    e.g. ``{"ss_sold_date_sk=2459581": (3, 1048576)}``.
+    e.g. ``{"ss_sold_date_sk=2459581": (3, 1048576)}``.  ``names`` limits the
+    listing to those partition directories.
     """
     p, fs = _path(spark, path)
     out = {}
     if not fs.exists(p):
         return out
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not st.isDirectory() or name.startswith(("_", ".")) or "=" not in name:
+    if names is not None:
+        jvm = spark.sparkContext._jvm
+        dirs = [jvm.org.apache.hadoop.fs.Path(p, n) for n in names]
+        dirs = [d for d in dirs if fs.exists(d)]
+    else:
+        dirs = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    for d in dirs:
+        name = d.getName()
+        if name.startswith(("_", ".")) or "=" not in name:
             continue
-        files = [f for f in fs.listStatus(st.getPath())
+        files = [f for f in fs.listStatus(d)
                  if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
         out[name] = (len(files), sum(int(f.getLen()) for f in files))
     return out
