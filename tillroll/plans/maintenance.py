@@ -47,20 +47,6 @@ def _loaded_fact(spark: SparkSession, folder: str, label: str, daily_runs: int)
     return wh
 
 
-def compact_fact_files(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES,
-                       daily_runs: int = DAILY_RUNS) -> DataFrame:
-    """Load the fact, lay it out as many small files, compact it; the fact read back."""
-    wh = _loaded_fact(spark, folder, "compact", daily_runs)
-    fact = spark.table(wh.name(*jobs.FACT))
-    # A plain write lets every task write its own file into every date it holds.
-    fragmented = fact.repartition(max(8, spark.sparkContext.defaultParallelism))
-    stage = wh.staging(*jobs.FACT)
-    write_sized(fragmented, stage, [jobs.DATE_COL], sized=False)
-    swap_in(wh, stage, *jobs.FACT)
-    compact_files(wh, *jobs.FACT, jobs.DATE_COL, target_bytes)
-    return spark.table(wh.name(*jobs.FACT)).select(*FACT_OUT)
-
-
 def swap_in(wh: Warehouse, stage: str, layer: str, table: str) -> None:
     """Move a staged copy of a table into place, setting the current one aside."""
     path = wh.path(layer, table)

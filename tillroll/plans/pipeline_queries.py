@@ -108,7 +108,7 @@ def ingest_raw_ledgers(spark: SparkSession, folder: str, runs=INGEST_RUNS) -> Da
     wh = new_warehouse(spark, "raw")
     sources = jobs.ledger_sources(spark, folder)
     for ts in runs:
-        jobs.ingest_tables(wh, {n: df.drop(STAMP) for n, df in sources.items()}, ts)
+        jobs.ingest_tables(wh, sources, ts)
     return spark.table(wh.name("raw", "store_sales"))
 
 

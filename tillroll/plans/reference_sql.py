@@ -386,9 +386,8 @@ PARTITION_FACT_BY_SALE_DATE_SQL = (f"WITH {FACT_CTES} SELECT ss_sold_date_sk, co
 _FACT_LAYOUT_OUT = ("ss_sold_date_sk, ss_item_sk, ss_customer_sk, ss_ticket_number, ss_quantity, "
                     "ss_sales_price, ss_net_paid")
 
-# Layout jobs return the fact unchanged.
-COMPACT_FACT_FILES_SQL = f"WITH {FACT_CTES} SELECT {_FACT_LAYOUT_OUT} FROM fact"
-WEEKLY_ZORDER_MAINTENANCE_SQL = COMPACT_FACT_FILES_SQL
+# The Z-order rewrite returns the fact unchanged.
+WEEKLY_ZORDER_MAINTENANCE_SQL = f"WITH {FACT_CTES} SELECT {_FACT_LAYOUT_OUT} FROM fact"
 
 # --- streams: their final state equals the batch results -----------------------------------
 
