@@ -183,7 +183,13 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
     # instead of re-running the increment and re-scanning the fact each time.
     batch = batch.checkpoint(eager=True)
     keys = broadcast_if_small(batch.select(*SALE_KEYS))
-    matched = target.join(keys, SALE_KEYS, "left_semi").checkpoint(eager=True)
+    # Only fact rows inside the batch's ticket range can match.  Receipt numbers
+    # grow with sale time and the fact is split by sale date, so this range
+    # filter, pushed into the Parquet scan, skips most row groups by their
+    # min/max statistics; it is exact whatever the data looks like.
+    lo, hi = batch.agg(F.min("ss_ticket_number"), F.max("ss_ticket_number")).first()
+    in_range = target.filter(F.col("ss_ticket_number").between(lo, hi))
+    matched = in_range.join(keys, SALE_KEYS, "left_semi").checkpoint(eager=True)
     content = [c for c in batch.columns if c not in (STAMP, SILVER)]
     if newest_wins:
         order = [STAMP] + content
