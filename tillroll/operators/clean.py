@@ -27,12 +27,16 @@ SALE_TYPES = {
 
 
 def ts_literal(ts: dt.datetime | str | None) -> Column:
-    """A timestamp_ntz literal (typed, so comparisons reach the Parquet scan)."""
+    """A timestamp_ntz literal (typed, so comparisons reach the Parquet scan).
+
+    Built from ISO text, so neither the Python process's nor the session's
+    time zone can shift the wall-clock value.
+    """
     if ts is None:
         return F.current_timestamp().cast("timestamp_ntz")
     if isinstance(ts, str):
         ts = dt.datetime.fromisoformat(ts)
-    return F.lit(ts).cast("timestamp_ntz")
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def stamp_audit(df: DataFrame, col: str, ts: dt.datetime | str | None = None) -> DataFrame:

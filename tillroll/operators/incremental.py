@@ -20,7 +20,7 @@ def high_watermark(spark: SparkSession, target: DataFrame | None, col: str) -> D
     than a missing table are the caller's to raise; they are never turned into
     the floor here.
     """
-    floor = F.lit(FLOOR_TS).cast("timestamp_ntz")
+    floor = ts_literal(FLOOR_TS)
     if target is None:
         return spark.range(1).select(floor.alias("high_watermark"))
     return target.agg(F.coalesce(F.max(F.col(col)).cast("timestamp_ntz"), floor).alias("high_watermark"))

@@ -39,6 +39,7 @@ from tillroll.operators.layout import compact_files
 from tillroll.operators.merge import changed_rows
 from tillroll.plans.marts import churn_list
 from tillroll.plans.sales_reports import rejected_sales
+from tillroll.session import shared_dir
 from tillroll.sources import fs
 from tillroll.sources.ledgers import DIMENSION_KEYS, LEDGERS, read_ledger
 from tillroll.sources.tables import (
@@ -181,6 +182,7 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
     # The batch and the fact rows it matches are used several times below;
     # checkpoint them once (a reliable copy in the shared checkpoint folder)
     # instead of re-running the increment and re-scanning the fact each time.
+    shared_dir(wh.spark)
     batch = batch.checkpoint(eager=True)
     keys = broadcast_if_small(batch.select(*SALE_KEYS))
     # Only fact rows inside the batch's ticket range can match.  Receipt numbers
