@@ -29,3 +29,9 @@ def test_loaded_fact_equals_recompute_apart_from_stamps(spark, odd):
     cols = [c for c in P.FACT_COLUMNS if c not in ("bronze_ingestion_ts", "silver_ingestion_ts")]
     got = P.load_sales_fact(spark, odd).select(*cols)
     assert_same(got, duck(odd), f"WITH {R.FACT_CTES} SELECT {', '.join(cols)} FROM fact")
+
+
+def test_partition_file_report_counts_every_row(spark, small):
+    report = maintenance.fact_partition_file_report(spark, small)
+    assert report.filter("files < 1 OR bytes <= 0").count() == 0
+    assert_same(report.select("ss_sold_date_sk", "row_count"), duck(small), R.PARTITION_FACT_BY_SALE_DATE_SQL)

@@ -26,8 +26,10 @@ def partition_file_stats(table: DataFrame, col: str) -> DataFrame:
     file is shuffled and only one row per partition value is returned.
     """
     per_file = table.select(col, F.col("_metadata.file_path").alias("_f"),
-                            F.col("_metadata.file_size").alias("_s")).groupBy(col, "_f").agg(F.max("_s").alias("_s"))
-    return per_file.groupBy(col).agg(F.count(F.lit(1)).alias("files"), F.sum("_s").alias("bytes"))
+                            F.col("_metadata.file_size").alias("_s")).groupBy(col, "_f").agg(
+        F.max("_s").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    return per_file.groupBy(col).agg(F.count(F.lit(1)).alias("files"), F.sum("_s").alias("bytes"),
+                                     F.sum("_n").alias("row_count"))
 
 
 def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes: int, only=None) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.layout import TARGET_FILE_BYTES, compact_files, zorder_cluster
+from tillroll.operators.layout import TARGET_FILE_BYTES, compact_files, partition_file_stats, zorder_cluster
 from tillroll.plans import jobs
 from tillroll.plans.pipeline_queries import DAILY_RUNS, new_warehouse
 from tillroll.sources import fs
@@ -72,6 +72,13 @@ def partition_fact_by_sale_date(spark: SparkSession, folder: str, daily_runs: in
     return back.groupBy(jobs.DATE_COL).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def fact_file_report(wh: Warehouse) -> dict[str, tuple[int, int]]:
-    """Files and bytes per date partition of the clean fact (from a listing)."""
-    return fs.partition_files(wh.spark, wh.path(*jobs.FACT))
+def fact_partition_file_report(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+    """Load the fact run by run; files, bytes and rows per sale-date partition.
+
+    The numbers an operator watches to decide when compaction is due.
+    Computed on the executors from the scan's file metadata.
+    """
+    wh = _loaded_fact(spark, folder, "files", daily_runs)
+    stats = partition_file_stats(spark.table(wh.name(*jobs.FACT)), jobs.DATE_COL)
+    return stats.select(jobs.DATE_COL, F.col("files").cast("bigint"), F.col("bytes").cast("bigint"),
+                        F.col("row_count").cast("bigint"))
