@@ -88,17 +88,34 @@ def land_delivered(wh: Warehouse, sources: Mapping[str, DataFrame], until: dt.da
     wh.ensure_namespaces()
     landed = {}
     for name, src in sources.items():
-        current = raw_table(wh, name)
-        floor = FLOOR_TS if current is None else (current.agg(F.max(STAMP)).first()[0] or FLOOR_TS)
+        floor = landed_watermark(wh, name)
         batch = src.filter((F.col(STAMP) > ts_literal(floor)) & (F.col(STAMP) < ts_literal(until)))
         if skip_if_empty(batch):
             landed[name] = False
             continue
+        hi = batch.agg(F.max(STAMP)).first()[0]
         append_batch(batch, wh.name("raw", name), wh.path("raw", name))
+        commit_watermark(wh, "raw", name, hi)
         landed[name] = True
     return landed
 
 
+def landed_watermark(wh: Warehouse, name: str) -> dt.datetime:
+    """The newest arrival stamp a raw ledger holds.
+
+    Starts from the committed marker and looks only for rows newer than it
+    (rows appended by a run that stopped before committing).  That filter is
+    pushed into the Parquet scan, so older row groups are skipped by their
+    statistics instead of the whole ledger being read.
+    """
+    current = raw_table(wh, name)
+    if current is None:
+        return FLOOR_TS
+    marker = read_watermark(wh, "raw", name) or FLOOR_TS
+    newer = current.filter(F.col(STAMP) > ts_literal(marker)).agg(F.max(STAMP)).first()[0]
+    return newer or marker
+
+
 # --- clean layer -----------------------------------------------------------------------
 
 def _fact_table(wh: Warehouse) -> DataFrame | None:
