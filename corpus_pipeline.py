@@ -16,7 +16,8 @@ from tillroll.llm.common import read_table, saved, share_library
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids`` (column id), null included."""
-    return docs.join(saved(ids, "kept"), docs["doc_id"].eqNullSafe(F.col("id")), "left_semi")
+    ids = saved(ids, "kept")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

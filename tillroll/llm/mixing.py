@@ -100,9 +100,7 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     rounded to the nearer whole. ``mix`` comes from :func:`mix_sources` over the
     same rows. Doc ids that occur more than once share their rounded average.
     """
-    times = (mix.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-             .select(F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-             .where("times > 0"))
-    copies = docs.join(times, docs["doc_id"].eqNullSafe(times["mixed_id"]))
-    return (copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-            .select(*[docs[c] for c in docs.columns]))
+    times = F.round(F.try_divide("taken", "size")).cast("int")
+    repeats = (mix.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+               .select("doc_id", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))))
+    return docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["doc_id"])).select(*[docs[c] for c in docs.columns])
