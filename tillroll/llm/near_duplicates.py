@@ -9,7 +9,8 @@ often as the probability Jaccard similarity of the documents.
 Documents that agree on a band of the signature share a bucket. In each bucket the
 members are compared with a few hubs, by their true shingle sets, so a bucket of any
 size costs a few comparisons a member. Where a bucket's members still belong to
-different classes, further rounds with other hubs follow until one finds no new link.
+different classes, further rounds with other hubs follow until two in a row find no
+new link.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ SIMILARITY = 0.8
 PLACES = 128
 BAND = 5
 CHUNK_CHARS = 1 << 20
-HUBS = 6
+HUBS = 2
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -203,7 +204,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = saved(_shingle_sets(docs.join(saved(found, "members"), docs["doc_id"] == F.col("node"), "left_semi")
                                .dropDuplicates(["doc_id"])), "shingles")
     links, classes, turn = None, members.select("node", F.col("node").alias("root")).distinct(), 0
-    while True:
+    idle = 0
+    while idle < 2:
         # Hubs are the members of smallest hash; every turn hashes anew. Who is in a hub's class is settled.
         placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
         hubs = placed.groupBy("bucket").agg(F.array(*[
@@ -212,10 +214,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                  .where("root != hub.root").select(F.greatest("hub.node", "node").alias("a"), F.least("hub.node", "node").alias("b"))
                  .distinct())
         new = saved(_similar(pairs, sets, similarity), "new-links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        classes, turn = connected(links), turn + 1
+        turn, idle = turn + 1, idle + 1
+        if not new.isEmpty():
+            links, idle = new if links is None else links.union(new), 0
+            classes = connected(links)
     of_text = texts.select("text_key", "node").join(classes, "node", "left").select(
         "text_key", F.coalesce("root", "node").alias("class_id"))
     return marked.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", "class_id")
