@@ -25,6 +25,7 @@ from tillroll.llm.common import saved
 
 MAX_CODE_BITS = 16
 STRIDE = 512
+CHUNK_TEXTS = 500
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 1_500_000
 
@@ -90,8 +91,11 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
         encoder = word_encoder(tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            ids = encoder.encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([i + end for i in ids], pa.binary())], ["doc_id", "ids"])
+            # The words of a few texts at a time are held.
+            for at in range(0, batch.num_rows, CHUNK_TEXTS):
+                part = batch.slice(at, CHUNK_TEXTS)
+                ids = encoder.encode(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([i + end for i in ids], pa.binary())], ["doc_id", "ids"])
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(run, "doc_id long, ids binary")
