@@ -21,9 +21,10 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import fold, saved
@@ -169,6 +170,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame, size: int = COMMON) -> pd.DataFrame:
+    """The most frequent words of (word, n), fewer than ``size`` of them, most frequent first.
+
+    How many words occur how often tells from which count on they are so few, so
+    that only those words are sent to the driver.
+    """
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    least = (counts.groupBy("n").count().withColumn("words", F.sum("count").over(above)).where(F.col("words") < size)
+             .agg(F.min("n")).head()[0])
+    found = counts.where(F.col("n") >= least if least else F.lit(False)).toPandas()
+    return found.sort_values(["n", "word"], ascending=[False, True])
+
+
 def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model that learns from all but one fold of the doc_ids.
 
@@ -182,9 +196,8 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
     training = docs.where("not held_out")
     counts = saved(word_counts(training), "word-counts")
     n_texts = training.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON - 1).toPandas()
+    top = common_words(counts)
     vocabulary = b" ".join(map(bytes, top["word"])), top["n"].to_numpy(np.int64).tobytes(), n_texts
-    v = _vocabulary(*vocabulary)
 
     def to_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabulary(*vocabulary)
