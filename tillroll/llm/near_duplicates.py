@@ -192,8 +192,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Returns doc_id and class_id, the smallest doc_id of the class. Documents are in
     one class if a chain of links connects them; texts are linked if equal, or if
     their sets of five-word shingles have at least ``similarity`` in common. Null texts
-    equal empty ones. A row without a doc_id takes the class of equal texts.
+    equal empty ones. A row without a doc_id takes the class of equal texts, and
+    texts that share a doc_id share its class. An empty table gives an empty result.
     """
+    docs = docs.select("doc_id", "text")
     marked = saved(_bands(docs), "bands")
     texts = marked.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
     texts = saved(texts, "texts")
@@ -210,7 +212,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
         hubs = placed.groupBy("bucket").agg(F.array(*[
             F.min(F.struct(F.xxhash64(F.lit(HUBS * turn + i), "node").alias("h"), "node", "root")) for i in range(HUBS)]).alias("hubs"))
-        pairs = (placed.join(hubs.where(F.size(F.array_distinct("hubs.node")) > 1), "bucket").withColumn("hub", F.explode("hubs"))
+        pairs = (placed.join(hubs, "bucket").withColumn("hub", F.explode("hubs"))
                  .where("root != hub.root").select(F.greatest("hub.node", "node").alias("a"), F.least("hub.node", "node").alias("b"))
                  .distinct())
         new = saved(_similar(pairs, sets, similarity), "new-links")
