@@ -111,4 +111,4 @@ def test_queries_have_no_python_udfs_and_prune_columns(spark, small):
     mart_plan = plans[0]._jdf.queryExecution().executedPlan().toString()
     # The customer ledger is not read by the monthly mart, and the fact scan reads no unused column.
     assert "customer_dim" not in mart_plan
-    assert "ss_promo_sk" not in mart_plan.split("ReadSchema")[1].split("\n")[0] or "struct<" in mart_plan
+    assert all("c_email_address" not in part.split("\n")[0] for part in mart_plan.split("ReadSchema")[1:])

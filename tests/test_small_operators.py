@@ -7,7 +7,7 @@ import datetime as dt
 from tillroll.functions.rules import CHURNED, NEVER_ORDERED, churn_label, days_since
 from tillroll.operators.clean import drop_null_keys, project_rename, stamp_audit
 from tillroll.operators.history import open_versions
-from tillroll.operators.joins import broadcast_if_small, join_left_activity, join_lookup, join_star_current
+from tillroll.operators.joins import join_left_activity, join_lookup, join_star_current
 from tillroll.operators.merge import union_by_name
 
 
@@ -58,13 +58,3 @@ def test_churn_label_and_days_since(spark):
     df = spark.createDataFrame([(dt.date(2024, 12, 2),), (None,)], "d date")
     out = df.select(churn_label("d").alias("s"), days_since("d", dt.date(2025, 1, 1)).alias("n")).collect()
     assert sorted((r.s, r.n) for r in out) == sorted([(CHURNED, 30), (NEVER_ORDERED, None)], key=str)
-
-
-def test_broadcast_only_under_the_bound(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    def plan(df):
-        return df._jdf.queryExecution().analyzed().toString()
-
-    assert "broadcast" in plan(spark.range(3).join(broadcast_if_small(small, 10), "id")).lower()
-    assert "broadcast" not in plan(spark.range(3).join(broadcast_if_small(big, 10), "id")).lower()

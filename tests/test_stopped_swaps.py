@@ -1,0 +1,45 @@
+"""A load stopped between the renames of a swap is completed by the next run."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.test_jobs import _rows, _sources, _warehouse
+from tests.helpers import ts
+from tillroll.operators.clean import clean_fact
+from tillroll.plans import jobs
+from tillroll.sources import fs
+
+
+class Stop(Exception):
+    pass
+
+
+@pytest.mark.parametrize("after", [0, 1, 2])
+def test_fact_and_history_survive_a_stop(spark, monkeypatch, after):
+    wh, src = _warehouse(spark, "stop"), _sources(spark)
+    stages, dims = ("land", "fact", "dimensions"), ["item_dim"]
+    jobs.run_pipeline(wh, src, ts(2, 0), ts(1).date(), stages, dims)
+    for loads in (("land", "fact"), ("land", "dimensions")):
+        rename, made = fs.rename, []
+
+        def stopping(spark_, old, new):
+            if "/_staging/" in old or "/_superseded/" in new:
+                if len(made) == after:
+                    raise Stop
+                made.append(old)
+            rename(spark_, old, new)
+
+        monkeypatch.setattr(fs, "rename", stopping)
+        try:
+            jobs.run_pipeline(wh, src, ts(4, 0), ts(3).date(), loads, dims)
+        except Stop:
+            pass
+        monkeypatch.setattr(fs, "rename", rename)
+        jobs.run_pipeline(wh, src, ts(4, 0), ts(3).date(), loads, dims)
+    assert _rows(spark.table(wh.name(*jobs.FACT))) == _rows(clean_fact(src["store_sales"]))
+    once = _warehouse(spark, "once")
+    jobs.run_pipeline(once, src, ts(4, 0), ts(3).date(), stages, dims)
+    columns = ["i_item_sk", "i_category", "is_active", "valid_from", "valid_to"]
+    rows = lambda w: sorted(map(str, w.spark.table(w.name("clean", "item_dim")).select(*columns).collect()))
+    assert rows(wh) == rows(once)

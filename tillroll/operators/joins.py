@@ -1,48 +1,32 @@
-"""Star joins against dimension versions, with size-checked broadcasts."""
+"""Star joins against dimension versions.
+
+No side is marked for broadcast: adaptive execution chooses by the bytes it measures.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.operators.history import filter_current
 
-# A dimension side is broadcast only when it has at most this many rows; the
-# check reads at most this many rows plus one, so it is cheap either way.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unmarked and the join falls back to
-    a shuffle (sort-merge, or what adaptive execution picks from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_star_current(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]],
                       already_current: bool = False) -> DataFrame:
     """Inner-join the fact to the active version of each ``(dim, fk, pk)``.
 
-    Facts without an active match drop out.  Small dimensions are broadcast
-    after a size check.
+    Facts without an active match drop out.
     """
     out = fact
     for dim, fk, pk in dims:
         cur = dim if already_current else filter_current(dim)
-        cur = broadcast_if_small(cur)
         out = out.join(cur, out[fk] == cur[pk], "inner")
     return out
 
 
 def join_lookup(fact: DataFrame, dim: DataFrame, fk: str, pk: str) -> DataFrame:
     """Inner join resolving a key against whatever versions ``dim`` holds."""
-    d = broadcast_if_small(dim)
-    return fact.join(d, fact[fk] == d[pk], "inner")
+    return fact.join(dim, fact[fk] == dim[pk], "inner")
 
 
 def join_left_activity(entities: DataFrame, activity: DataFrame, on: str | Sequence[str]) -> DataFrame:

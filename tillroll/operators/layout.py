@@ -32,19 +32,20 @@ def partition_file_stats(table: DataFrame, col: str) -> DataFrame:
                                      F.sum("_n").alias("row_count"))
 
 
-def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes: int, only=None) -> list[str]:
-    """Partition values of ``col`` holding more files than their size needs at ``target_bytes``.
+def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes: int, only=None) -> dict[str, int]:
+    """Partition values of ``col`` with more files than their size needs at ``target_bytes``, and how many it needs.
 
     Decided from a listing of the partition directories (only those of the
     values in ``only`` when given), without reading data.
     """
-    out = []
+    out = {}
     names = None if only is None else [f"{col}={v}" for v in only]
     for name, (files, size) in fs.partition_files(spark, path, names).items():
         key, _, value = name.partition("=")
-        if key == col and files > max(1, math.ceil(size / target_bytes)):
-            out.append(value)
-    return sorted(out)
+        needed = max(1, math.ceil(size / target_bytes))
+        if key == col and files > needed:
+            out[value] = needed
+    return dict(sorted(out.items()))
 
 
 def compact_files(wh: Warehouse, layer: str, table: str, col: str, target_bytes: int = TARGET_FILE_BYTES,
@@ -61,7 +62,11 @@ def compact_files(wh: Warehouse, layer: str, table: str, col: str, target_bytes:
     frag = fragmented_partitions(wh.spark, wh.path(layer, table), col, target_bytes, only)
     if frag:
         values = [int(v) if dtype.typeName() in ("integer", "long", "short") else v for v in frag]
-        replace_partitions(wh, t.filter(F.col(col).isin(values)), layer, table, col, values)
+        # Each partition is dealt out to as many tasks as it needs files; each task writes one.
+        needed = F.element_at(F.create_map(*[F.lit(x) for v, n in zip(values, frag.values()) for x in (v, n)]), F.col(col))
+        part = F.pmod(F.xxhash64(*t.columns), needed)
+        rows = t.filter(F.col(col).isin(values)).repartition(4 * sum(frag.values()), col, part)
+        replace_partitions(wh, rows, layer, table, col, values, sized=False)
         return values
     return []
 

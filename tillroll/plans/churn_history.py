@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.clean import SALE_KEYS, STAMP, valid_typed_sales
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.marts import CHURN_DAYS, Ledgers, date_history
 from tillroll.plans.sales_reports import delivery_key_rows
 
@@ -62,7 +61,7 @@ def churn_by_month_start(spark: SparkSession, folder: str, first: dt.date = FIRS
     ).filter(F.col("_lo") <= F.col("_hi")).distinct()
 
     # Calendar versions and the months each was current.
-    cal = broadcast_if_small(date_history(L.dates).select(
+    cal = (date_history(L.dates).select(
         "d_date_sk", "d_date",
         _first_month_after(F.col("valid_from")).alias("_dlo"),
         F.coalesce(_last_month_until(F.col("valid_to")), hi_bound).alias("_dhi")))

@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from tillroll.operators.clean import SALE_KEYS, STAMP, clean_fact, stamp_audit, ts_literal
 from tillroll.operators.history import build_history, delivery_rows, filter_current, merge_scd2
 from tillroll.operators.incremental import FLOOR_TS, extract_incremental, skip_if_empty
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.layout import compact_files
 from tillroll.operators.merge import changed_rows
 from tillroll.plans.marts import churn_list
@@ -47,6 +46,7 @@ from tillroll.sources.tables import (
     append_batch,
     commit_watermark,
     create_table,
+    finish_swaps,
     read_watermark,
     reattach_table,
     replace_partitions,
@@ -119,6 +119,7 @@ def landed_watermark(wh: Warehouse, name: str) -> dt.datetime:
 # --- clean layer -----------------------------------------------------------------------
 
 def _fact_table(wh: Warehouse) -> DataFrame | None:
+    finish_swaps(wh, *FACT)
     return reattach_table(wh.spark, wh.name(*FACT), wh.path(*FACT))
 
 
@@ -159,8 +160,10 @@ def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = Tr
         quarantine_rejects(wh, inc, wm)
     batch = clean_fact(inc).withColumn(SILVER, ts_literal(hi))
     target = _fact_table(wh)
+    if target is None and wm != FLOOR_TS:
+        raise RuntimeError(f"{wh.name(*FACT)} has a watermark but no files; restore it before loading")
     if target is None:
-        create_fact(wh, batch, hi)
+        create_fact(wh, batch)
         commit_watermark(wh, *FACT, hi)
         return _fact_partitions(wh)
     touched = apply_fact_batch(wh, target, batch, hi)
@@ -168,23 +171,26 @@ def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = Tr
     return touched
 
 
-def log_rewritten_partitions(wh: Warehouse, dates, at: dt.datetime) -> None:
+def log_rewritten_partitions(wh: Warehouse, dates) -> None:
     """Record which fact partitions a run rewrote (or emptied), for the marts to refresh.
 
     Readers of the log re-aggregate whole partitions, so recording a
     partition twice, or one whose swap then failed, only costs a re-read.
+    Entries carry the time of logging, so a later one is newer than any mart
+    refreshed before it, whatever data the run was for.
     """
     if not dates:
         return
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(int(d), at) for d in sorted(set(dates))]
     df = wh.spark.createDataFrame(rows, f"{DATE_COL} int, rewritten_at timestamp_ntz")
     append_batch(df, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
 
 
-def create_fact(wh: Warehouse, batch: DataFrame, run_ts: dt.datetime) -> None:
+def create_fact(wh: Warehouse, batch: DataFrame) -> None:
     """First load of the clean fact, with every written partition logged."""
     create_table(batch, wh.name(*FACT), wh.path(*FACT), [DATE_COL])
-    log_rewritten_partitions(wh, _fact_partitions(wh), run_ts)
+    log_rewritten_partitions(wh, _fact_partitions(wh))
 
 
 def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts: dt.datetime,
@@ -201,7 +207,7 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
     # instead of re-running the increment and re-scanning the fact each time.
     shared_dir(wh.spark)
     batch = batch.checkpoint(eager=True)
-    keys = broadcast_if_small(batch.select(*SALE_KEYS))
+    keys = batch.select(*SALE_KEYS)
     # Only fact rows inside the batch's ticket range can match.  Receipt numbers
     # grow with sale time and the fact is split by sale date, so this range
     # filter, pushed into the Parquet scan, skips most row groups by their
@@ -228,9 +234,9 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
     new_parts = keep.select(*batch.columns).unionByName(upserts.withColumn(SILVER, ts_literal(run_ts)))
     # Logged before the swap (a crash then costs a harmless re-read) and after it
     # (so a mart refreshed in between still sees the new contents).
-    log_rewritten_partitions(wh, touched, run_ts)
+    log_rewritten_partitions(wh, touched)
     replace_partitions(wh, new_parts, *FACT, DATE_COL, touched)
-    log_rewritten_partitions(wh, touched, run_ts)
+    log_rewritten_partitions(wh, touched)
     return touched
 
 
@@ -238,24 +244,27 @@ def load_dimension(wh: Warehouse, name: str, raw: DataFrame | None = None, every
     """Apply new deliveries of a dimension ledger to its type-2 history."""
     key = DIMENSION_KEYS[name]
     raw = raw if raw is not None else raw_table(wh, name)
+    target = history_table(wh, name)
     wm = read_watermark(wh, "clean", name) or FLOOR_TS
     inc = extract_incremental(raw, STAMP, wm)
     if skip_if_empty(inc):
         return False
     hi = inc.agg(F.max(STAMP)).first()[0]
     rows = delivery_rows(inc, key)
-    path = wh.path("clean", name)
-    if not table_present(wh.spark, path):
+    if target is None:
+        if wm != FLOOR_TS:
+            raise RuntimeError(f"{wh.name('clean', name)} has a watermark but no files; restore it before loading")
         hist = build_history(rows, key, every_arrival=every_arrival)
-        create_table(hist, wh.name("clean", name), path)
+        create_table(hist, wh.name("clean", name), wh.path("clean", name))
+        commit_watermark(wh, "clean", name, hi)
     else:
-        target = reattach_table(wh.spark, wh.name("clean", name), path)
-        replace_table(wh, merge_scd2(target, rows, key, every_arrival=every_arrival), "clean", name)
-    commit_watermark(wh, "clean", name, hi)
+        # The swap commits the watermark too: merging the same deliveries again would repeat versions.
+        replace_table(wh, merge_scd2(target, rows, key, every_arrival=every_arrival), "clean", name, watermark=hi)
     return True
 
 
 def history_table(wh: Warehouse, name: str) -> DataFrame | None:
+    finish_swaps(wh, "clean", name)
     return reattach_table(wh.spark, wh.name("clean", name), wh.path("clean", name))
 
 
@@ -275,11 +284,13 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     log = reattach_table(spark, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
     if log is None:
         # A fact loaded without a partition log: treat every partition as rewritten now.
-        log_rewritten_partitions(wh, _fact_partitions(wh), run_ts or FLOOR_TS + dt.timedelta(microseconds=1))
+        log_rewritten_partitions(wh, _fact_partitions(wh))
         log = reattach_table(spark, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
     fresh = log.filter(F.col("rewritten_at") > ts_literal(wm)).agg(
         F.max("rewritten_at").alias("hi"), F.collect_set(DATE_COL).alias("dates")).first()
     base_path = wh.path(*BASE)
+    finish_swaps(wh, *BASE)
+    finish_swaps(wh, *MART)
     if fresh["hi"] is not None:
         changed = sorted(fresh["dates"])
         live = set(_fact_partitions(wh))
@@ -301,14 +312,12 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     if base is None or dates is None or items is None:
         return None
     # Republish only when the sums or a dimension the mart joins moved since the last publish.
-    inputs = max(source_hi, read_watermark(wh, "clean", "date_dim") or FLOOR_TS,
-                 read_watermark(wh, "clean", "item_dim") or FLOOR_TS)
-    published = read_watermark(wh, *MART)
-    if (fresh["hi"] is None and published is not None and inputs <= published
-            and table_present(spark, wh.path(*MART))):
+    inputs = {BASE[1]: source_hi, **{n: read_watermark(wh, "clean", n) or FLOOR_TS for n in ("date_dim", "item_dim")}}
+    published = {n: read_watermark(wh, MART[0], f"{MART[1]}/{n}") for n in inputs}
+    if inputs == published and table_present(spark, wh.path(*MART)):
         return reattach_table(spark, wh.name(*MART), wh.path(*MART))
-    d = broadcast_if_small(filter_current(dates).select("d_date_sk", "d_year", "d_moy"))
-    i = broadcast_if_small(filter_current(items).select("i_item_sk", "i_category"))
+    d = filter_current(dates).select("d_date_sk", "d_year", "d_moy")
+    i = filter_current(items).select("i_item_sk", "i_category")
     mart = (base.join(d, base[DATE_COL] == d["d_date_sk"], "inner")
             .join(i, base["ss_item_sk"] == i["i_item_sk"], "inner")
             .groupBy(F.col("d_year").alias("sales_year"), F.col("d_moy").alias("sales_month"),
@@ -318,7 +327,8 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
             .withColumn("gold_update_ts", ts_literal(run_ts))
             .withColumn("source_max_ts", ts_literal(source_hi)))
     out = replace_table(wh, mart, *MART, ["sales_year", "sales_month"])
-    commit_watermark(wh, *MART, inputs)
+    for name, at in inputs.items():
+        commit_watermark(wh, MART[0], f"{MART[1]}/{name}", at)
     return out
 
 
@@ -328,6 +338,7 @@ def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:
     Runs even when nothing new arrived.  A run for a date before the last
     published one leaves the list alone, so replaying an old day changes nothing.
     """
+    finish_swaps(wh, *CHURN)
     last = read_watermark(wh, *CHURN)
     if last is not None and as_of < last.date():
         return reattach_table(wh.spark, wh.name(*CHURN), wh.path(*CHURN))
@@ -337,7 +348,7 @@ def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:
     if fact is None:
         fact = wh.spark.createDataFrame([], "ss_customer_sk int, ss_sold_date_sk int")
     current = filter_current(custs).select("c_customer_sk", "c_first_name", "c_last_name", "c_email_address")
-    cal = broadcast_if_small(filter_current(dates).select("d_date_sk", "d_date"))
+    cal = filter_current(dates).select("d_date_sk", "d_date")
     out = replace_table(wh, churn_list(current, fact, cal, as_of), *CHURN, ["churn_status"])
     commit_watermark(wh, *CHURN, dt.datetime.combine(as_of, dt.time()))
     return out
@@ -376,20 +387,20 @@ def landing_days(sources: Mapping[str, DataFrame]) -> list[dt.date]:
     return sorted(r[0] for r in out.distinct().collect())
 
 
-def replay(wh: Warehouse, sources: Mapping[str, DataFrame], daily_runs: int | None = None,
+PERIODS = {"day": lambda d: d, "month": lambda d: (d.year, d.month), "year": lambda d: d.year}
+
+
+def replay(wh: Warehouse, sources: Mapping[str, DataFrame], period: str = "day",
            stages: Sequence[str] = STAGES, dimensions: Sequence[str] = tuple(DIMENSION_KEYS)) -> dt.date:
-    """Replay the landing days in order, one pipeline run per day; returns the last day.
+    """Replay the landing days in order, one pipeline run per ``period``; returns the last day.
 
-    ``daily_runs=N`` starts the warehouse late: one catch-up run lands and
-    loads everything before the last N landing days, then those days run one
-    by one.  Any split into runs gives the same tables.
+    A period is a calendar ``day``, ``month`` or ``year``; its run comes after its
+    last landing day.  Any split into runs gives the same tables.
     """
-    days = landing_days(sources)
-    if daily_runs is not None and len(days) > daily_runs + 1:
-        days = days[-(daily_runs + 1):]
-    for day in days:
+    last_days = {PERIODS[period](day): day for day in landing_days(sources)}
+    for day in last_days.values():
         run_pipeline(wh, sources, dt.datetime.combine(day + dt.timedelta(days=1), dt.time()), day, stages, dimensions)
-    return days[-1]
+    return day
 
 
 def ledger_sources(spark: SparkSession, folder: str, names: Sequence[str] = LEDGERS) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.layout import TARGET_FILE_BYTES, compact_files, partition_file_stats, zorder_cluster
 from tillroll.plans import jobs
-from tillroll.plans.pipeline_queries import DAILY_RUNS, new_warehouse
+from tillroll.plans.pipeline_queries import PERIOD, new_warehouse
 from tillroll.sources import fs
 from tillroll.sources.tables import LAYERS, Warehouse, reattach_table, replace_table, write_sized
 
@@ -38,12 +38,12 @@ def zorder_table(wh: Warehouse, layer: str, table: str, cols, by: str, rows_per_
     """
     t = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
     clustered = zorder_cluster(t, cols, [by], rows_per_file=rows_per_file)
-    return replace_table(wh, clustered, layer, table, [by], rows_per_file)
+    return replace_table(wh, clustered, layer, table, [by], rows_per_file, sized=False)
 
 
-def _loaded_fact(spark: SparkSession, folder: str, label: str, daily_runs: int) -> Warehouse:
+def _loaded_fact(spark: SparkSession, folder: str, label: str, period: str) -> Warehouse:
     wh = new_warehouse(spark, label)
-    jobs.replay(wh, jobs.ledger_sources(spark, folder, ["store_sales"]), daily_runs, stages=("land", "fact"))
+    jobs.replay(wh, jobs.ledger_sources(spark, folder, ["store_sales"]), period, stages=("land", "fact"))
     return wh
 
 
@@ -57,28 +57,28 @@ def swap_in(wh: Warehouse, stage: str, layer: str, table: str) -> None:
     reattach_table(wh.spark, wh.name(layer, table), path)
 
 
-def weekly_zorder_maintenance(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def weekly_zorder_maintenance(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Load the fact, cluster it by item and customer inside each date; the fact read back."""
-    wh = _loaded_fact(spark, folder, "zorder", daily_runs)
+    wh = _loaded_fact(spark, folder, "zorder", period)
     zorder_table(wh, *jobs.FACT, ["ss_item_sk", "ss_customer_sk"], jobs.DATE_COL)
     return spark.table(wh.name(*jobs.FACT)).select(*FACT_OUT)
 
 
-def partition_fact_by_sale_date(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def partition_fact_by_sale_date(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Load the fact split by sale date; row count per partition read back with its schema."""
-    wh = _loaded_fact(spark, folder, "parts", daily_runs)
+    wh = _loaded_fact(spark, folder, "parts", period)
     schema = spark.table(wh.name(*jobs.FACT)).schema
     back = spark.read.schema(schema).parquet(wh.path(*jobs.FACT))
     return back.groupBy(jobs.DATE_COL).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def fact_partition_file_report(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def fact_partition_file_report(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Load the fact run by run; files, bytes and rows per sale-date partition.
 
     The numbers an operator watches to decide when compaction is due.
     Computed on the executors from the scan's file metadata.
     """
-    wh = _loaded_fact(spark, folder, "files", daily_runs)
+    wh = _loaded_fact(spark, folder, "files", period)
     stats = partition_file_stats(spark.table(wh.name(*jobs.FACT)), jobs.DATE_COL)
     return stats.select(jobs.DATE_COL, F.col("files").cast("bigint"), F.col("bytes").cast("bigint"),
                         F.col("row_count").cast("bigint"))

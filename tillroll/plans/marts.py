@@ -15,7 +15,7 @@ from tillroll.functions.rules import CHURNED, days_since, recency_status
 from tillroll.operators.aggregate import last_activity, sum_by_group
 from tillroll.operators.clean import SALE_KEYS, STAMP, clean_fact, ts_literal, valid_typed_sales
 from tillroll.operators.history import filter_current
-from tillroll.operators.joins import broadcast_if_small, join_left_activity
+from tillroll.operators.joins import join_left_activity
 from tillroll.plans.dimension_reports import history_as_of_ledgers, history_of
 from tillroll.sources.ledgers import read_ledger
 
@@ -53,14 +53,14 @@ class Ledgers:
 # --- shared building blocks ------------------------------------------------------
 
 def current_date_lookup(date_history: DataFrame) -> DataFrame:
-    """Active calendar versions, projected to what the marts need, size-checked for broadcast."""
+    """Active calendar versions, projected to what the marts need."""
     cur = filter_current(date_history).select("d_date_sk", "d_date", "d_year", "d_moy")
-    return broadcast_if_small(cur)
+    return cur
 
 
 def current_item_lookup(item_history: DataFrame) -> DataFrame:
-    """Active item versions: key and category, size-checked for broadcast."""
-    return broadcast_if_small(filter_current(item_history).select("i_item_sk", "i_category"))
+    """Active item versions: key and category."""
+    return filter_current(item_history).select("i_item_sk", "i_category")
 
 
 def date_history(ledger: DataFrame) -> DataFrame:
@@ -126,9 +126,9 @@ def monthly_category_sales_as_of(spark: SparkSession, folder: str, at: dt.dateti
     """The monthly mart a full recompute would have shown at ``at``, from rows landed by then."""
     L = Ledgers(spark, folder)
     fact = clean_fact(L.sales.filter(F.col(STAMP) <= ts_literal(at)))
-    dates = broadcast_if_small(history_as_of_ledgers(L.dates, "d_date_sk", at)
+    dates = (history_as_of_ledgers(L.dates, "d_date_sk", at)
                                .select("d_date_sk", "d_date", "d_year", "d_moy"))
-    items = broadcast_if_small(history_as_of_ledgers(L.items, "i_item_sk", at).select("i_item_sk", "i_category"))
+    items = history_as_of_ledgers(L.items, "i_item_sk", at).select("i_item_sk", "i_category")
     return monthly_category_totals(fact, dates, items)
 
 
@@ -136,7 +136,7 @@ def monthly_sales_category_at_sale_time(spark: SparkSession, folder: str) -> Dat
     """Monthly totals by the category the item had at midnight of the sale date."""
     L = Ledgers(spark, folder)
     fact = dated(clean_fact(L.sales), current_date_lookup(date_history(L.dates)))
-    versions = broadcast_if_small(item_history(L.items).select(
+    versions = (item_history(L.items).select(
         F.col("i_item_sk"), "i_category", F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")))
     midnight = F.col("d_date").cast("timestamp_ntz")
     cond = ((fact["ss_item_sk"] == versions["i_item_sk"]) & (versions["_from"] <= midnight)
@@ -223,8 +223,8 @@ def orphan_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales whose date, item or customer key matches no dimension key."""
     L = Ledgers(spark, folder)
     fact = clean_fact(L.sales).select(*SALE_KEYS, "ss_sold_date_sk", "ss_customer_sk")
-    d = broadcast_if_small(_ever_keys(L.dates, "d_date_sk").withColumn("_d", F.lit(True)))
-    i = broadcast_if_small(_ever_keys(L.items, "i_item_sk").withColumn("_i", F.lit(True)))
+    d = _ever_keys(L.dates, "d_date_sk").withColumn("_d", F.lit(True))
+    i = _ever_keys(L.items, "i_item_sk").withColumn("_i", F.lit(True))
     c = _ever_keys(L.customers, "c_customer_sk").withColumn("_c", F.lit(True))
     j = (fact.join(d, fact["ss_sold_date_sk"] == d["d_date_sk"], "left")
          .join(i, fact["ss_item_sk"] == i["i_item_sk"], "left")
@@ -245,7 +245,7 @@ def late_dimension_report(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.struct(F.col(STAMP), *[F.col(c) for c in rest])).alias("_row"),
         F.min(STAMP).alias("first_sale_arrival"))
     fact = per_key.select(*SALE_KEYS, F.col("_row.ss_customer_sk").alias("ss_customer_sk"), "first_sale_arrival")
-    items = broadcast_if_small(L.items.filter(F.col("i_item_sk").isNotNull()).groupBy(
+    items = (L.items.filter(F.col("i_item_sk").isNotNull()).groupBy(
         F.col("i_item_sk").cast("int").alias("_ik")).agg(F.min(STAMP).alias("item_first_arrival")))
     custs = L.customers.filter(F.col("c_customer_sk").isNotNull()).groupBy(
         F.col("c_customer_sk").cast("int").alias("_ck")).agg(F.min(STAMP).alias("customer_first_arrival"))

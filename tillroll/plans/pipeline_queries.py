@@ -3,8 +3,8 @@
 Each builds a fresh warehouse inside the session's shared folder
 (``spark.checkpoint.dir``), lands the given ledgers as the daily landing runs
 would, runs the jobs, and returns the written table read back through the
-catalog.  Runs replay the last ``DAILY_RUNS`` landing days one by one after a
-catch-up run for everything before; any split into runs gives the same tables.
+catalog.  There is one run for each ``PERIOD`` of landing days; any split into
+runs gives the same tables, and ``period="day"`` replays every day.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillroll.plans import jobs
 from tillroll.session import new_warehouse_root
 from tillroll.sources.tables import Warehouse
 
-DAILY_RUNS = 3
+PERIOD = "year"
 CHURN_AS_OF = dt.date(2025, 1, 1)
 INGEST_RUNS = (dt.datetime(2027, 1, 1), dt.datetime(2027, 1, 2))
 
@@ -41,65 +41,65 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return wh
 
 
-def load_sales_fact(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def load_sales_fact(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """The clean fact after loading every sales delivery run by run."""
     wh = new_warehouse(spark, "fact")
-    jobs.replay(wh, jobs.ledger_sources(spark, folder, ["store_sales"]), daily_runs, stages=("land", "fact"))
+    jobs.replay(wh, jobs.ledger_sources(spark, folder, ["store_sales"]), period, stages=("land", "fact"))
     return spark.table(wh.name(*jobs.FACT)).select(*FACT_COLUMNS)
 
 
-def _history(spark: SparkSession, folder: str, name: str, daily_runs: int) -> DataFrame:
+def _history(spark: SparkSession, folder: str, name: str, period: str) -> DataFrame:
     wh = new_warehouse(spark, name.replace("_dim", ""))
-    jobs.replay(wh, jobs.ledger_sources(spark, folder, [name]), daily_runs, stages=("land", "dimensions"),
+    jobs.replay(wh, jobs.ledger_sources(spark, folder, [name]), period, stages=("land", "dimensions"),
                 dimensions=[name])
     return spark.table(wh.name("clean", name))
 
 
-def load_customer_history(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def load_customer_history(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Type-2 customer history after every delivery, loaded run by run."""
-    return _history(spark, folder, "customer_dim", daily_runs).select(
+    return _history(spark, folder, "customer_dim", period).select(
         "c_customer_sk", "c_customer_id", "c_current_addr_sk", "c_first_name", "c_last_name",
         "c_preferred_cust_flag", "c_birth_year", "c_birth_country", "c_email_address", STAMP,
         "is_active", "valid_from", "valid_to")
 
 
-def load_item_history(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def load_item_history(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Type-2 item history after every delivery, loaded run by run."""
-    return _history(spark, folder, "item_dim", daily_runs).select(
+    return _history(spark, folder, "item_dim", period).select(
         "i_item_sk", "i_item_id", "i_rec_start_date", "i_item_desc", "i_current_price", "i_wholesale_cost",
         "i_brand_id", "i_brand", "i_class", "i_category_id", "i_category", "i_manufact_id", "i_size", "i_color",
         "i_units", "i_product_name", STAMP, "is_active", "valid_from", "valid_to")
 
 
-def load_date_history(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def load_date_history(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Type-2 calendar history after every delivery, loaded run by run."""
-    return _history(spark, folder, "date_dim", daily_runs).select(
+    return _history(spark, folder, "date_dim", period).select(
         "d_date_sk", "d_date_id", "d_date", "d_year", "d_moy", "d_dom", "d_qoy", "d_week_seq", "d_day_name",
         "d_quarter_name", "d_holiday", "d_weekend", STAMP, "is_active", "valid_from", "valid_to")
 
 
-def monthly_sales_incremental(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def monthly_sales_incremental(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """The monthly category mart maintained run by run from rewritten fact partitions."""
     wh = new_warehouse(spark, "mart")
-    jobs.replay(wh, jobs.ledger_sources(spark, folder, ["store_sales", "item_dim", "date_dim"]), daily_runs,
+    jobs.replay(wh, jobs.ledger_sources(spark, folder, ["store_sales", "item_dim", "date_dim"]), period,
                 stages=("land", "fact", "dimensions", "sales_mart"), dimensions=["item_dim", "date_dim"])
     return spark.table(wh.name(*jobs.MART)).select(*MART_COLUMNS)
 
 
 def customer_churn_120(spark: SparkSession, folder: str, as_of: dt.date = CHURN_AS_OF,
-                       daily_runs: int = DAILY_RUNS) -> DataFrame:
+                       period: str = PERIOD) -> DataFrame:
     """Load everything, then rebuild the churn mart as of ``as_of``."""
     wh = new_warehouse(spark, "churn")
-    jobs.replay(wh, jobs.ledger_sources(spark, folder), daily_runs,
+    jobs.replay(wh, jobs.ledger_sources(spark, folder), period,
                 stages=("land", "fact", "dimensions"), dimensions=["customer_dim", "date_dim"])
     jobs.rebuild_churn(wh, as_of)
     return spark.table(wh.name(*jobs.CHURN)).select(*CHURN_COLUMNS)
 
 
-def daily_refresh(spark: SparkSession, folder: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+def daily_refresh(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Replay the daily refresh over the landing days; the churn list of the last day."""
     wh = new_warehouse(spark, "daily")
-    jobs.replay(wh, jobs.ledger_sources(spark, folder), daily_runs)
+    jobs.replay(wh, jobs.ledger_sources(spark, folder), period)
     return spark.table(wh.name(*jobs.CHURN)).select(*CHURN_COLUMNS)
 
 

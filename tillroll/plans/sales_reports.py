@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,13 @@ def with_previous_content(reduced: DataFrame) -> DataFrame:
 
 def sales_high_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Latest arrival stamp of the sales ledger, 1900-01-01 when nothing has arrived."""
-    return high_watermark(spark, _sales(spark, folder), STAMP)
+    try:
+        sales = _sales(spark, folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sales = None
+    return high_watermark(spark, sales, STAMP)
 
 
 def ledger_high_watermarks(spark: SparkSession, folder: str) -> DataFrame:

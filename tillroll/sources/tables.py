@@ -144,21 +144,53 @@ def append_batch(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def swap(wh: Warehouse, layer: str, table: str, moves: list[tuple[str, str]], watermark=None) -> None:
+    """Make all of ``moves`` (from, to) and commit the table's ``watermark``, also across a stop.
+
+    The moves are written down first; :func:`finish_swaps` makes those that a
+    stopped run left.
+    """
+    stamp = watermark.isoformat() if watermark else None
+    fs.write_text(wh.spark, f"{_swap_dir(wh, layer, table)}/{run_id()}.json", json.dumps({"moves": moves, "watermark": stamp}))
+    finish_swaps(wh, layer, table, recover=False)
+
+
+def finish_swaps(wh: Warehouse, layer: str, table: str, recover: bool = True) -> None:
+    """Complete the table's written-down swaps, oldest first; a move whose target exists was made."""
+    folder = _swap_dir(wh, layer, table)
+    for name in fs.list_files(wh.spark, folder):
+        todo = json.loads(fs.read_text(wh.spark, f"{folder}/{name}"))
+        for old, new in todo["moves"]:
+            if fs.exists(wh.spark, old) and not fs.exists(wh.spark, new):
+                fs.rename(wh.spark, old, new)
+        if todo["watermark"]:
+            commit_watermark(wh, layer, table, todo["watermark"])
+        if recover and wh.spark.catalog.tableExists(wh.name(layer, table)):
+            if any("=" in new.rpartition("/")[2] for _, new in todo["moves"]):
+                wh.spark.catalog.recoverPartitions(wh.name(layer, table))
+            wh.spark.catalog.refreshTable(wh.name(layer, table))
+        fs.rename(wh.spark, f"{folder}/{name}", f"{folder}/done/{name}")
+
+
+def _swap_dir(wh: Warehouse, layer: str, table: str) -> str:
+    return f"{wh.root.rstrip('/')}/{layer}/_swaps/{table}"
+
+
 def replace_table(wh: Warehouse, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (),
-                  rows_per_file: int | None = None) -> DataFrame:
+                  rows_per_file: int | None = None, watermark=None, sized: bool = True) -> DataFrame:
     """Replace a whole table, safely even when ``df`` reads the table itself.
 
     ``df`` is written completely to a staging folder first; only then is the
     old directory moved aside and the new one moved in, and the catalog entry
     re-created (dropping an external table's entry keeps its files).
+    ``sized=False`` writes the rows in the tasks and order they come in.
     """
     spark = wh.spark
     name, path = wh.name(layer, table), wh.path(layer, table)
     stage = wh.staging(layer, table)
-    write_sized(df, stage, partition_by, rows_per_file)
-    if table_present(spark, path):
-        fs.rename(spark, path, wh.superseded(layer, table))
-    fs.rename(spark, stage, path)
+    write_sized(df, stage, partition_by, rows_per_file, sized=sized)
+    aside = [(path, wh.superseded(layer, table))] if table_present(spark, path) else []
+    swap(wh, layer, table, [*aside, (stage, path)], watermark)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return reattach_table(spark, name, path, df.schema, partition_by)
 
@@ -169,7 +201,7 @@ def partition_dir(col: str, value) -> str:
 
 
 def replace_partitions(wh: Warehouse, df: DataFrame, layer: str, table: str, col: str,
-                       touched: Iterable, rows_per_file: int | None = None) -> DataFrame:
+                       touched: Iterable, rows_per_file: int | None = None, sized: bool = True) -> DataFrame:
     """Swap the given partitions of ``col`` for the rows of ``df``.
 
     ``df`` must hold the complete new contents of every touched partition and
@@ -181,15 +213,16 @@ def replace_partitions(wh: Warehouse, df: DataFrame, layer: str, table: str, col
     name, path = wh.name(layer, table), wh.path(layer, table)
     touched = sorted(set(touched))
     stage = wh.staging(layer, table)
-    write_sized(df, stage, [col], rows_per_file)
+    write_sized(df, stage, [col], rows_per_file, sized=sized)
     aside = wh.superseded(layer, table)
     staged = set(fs.list_dirs(spark, stage))
-    for v in touched:
-        d = partition_dir(col, v)
+    moves = []
+    for d in (partition_dir(col, v) for v in touched):
         if fs.exists(spark, f"{path}/{d}"):
-            fs.rename(spark, f"{path}/{d}", f"{aside}/{d}")
+            moves.append((f"{path}/{d}", f"{aside}/{d}"))
         if d in staged:
-            fs.rename(spark, f"{stage}/{d}", f"{path}/{d}")
+            moves.append((f"{stage}/{d}", f"{path}/{d}"))
+    swap(wh, layer, table, moves)
     gone = [v for v in touched if partition_dir(col, v) not in staged]
     if not spark.catalog.tableExists(name):
         return reattach_table(spark, name, path, df.schema, [col])

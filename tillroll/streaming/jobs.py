@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.rules import is_valid_sale, reject_reason
 from tillroll.operators.clean import STAMP, clean_fact, ts_literal
 from tillroll.operators.history import build_history, delivery_rows
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans import jobs
 from tillroll.sources.ledgers import DIMENSION_KEYS
 from tillroll.sources.tables import (
@@ -77,7 +76,7 @@ def _upsert_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: int, then=Non
         return
     target = jobs._fact_table(wh)
     if target is None:
-        jobs.create_fact(wh, fresh, run_ts)
+        jobs.create_fact(wh, fresh)
     else:
         jobs.apply_fact_batch(wh, target, fresh, run_ts, newest_wins=True)
     if then is not None:
@@ -127,15 +126,15 @@ def start_customer_history(wh: Warehouse, max_files_per_trigger: int = 1) -> Str
             reattach_table(wh.spark, wh.name("clean", "stream_customer_rows"), staged_path)
             replace_partitions(wh, rows, "clean", "stream_customer_rows", "batch_id", [batch_id])
         staged = wh.spark.table(wh.name("clean", "stream_customer_rows")).drop("batch_id")
-        keys = broadcast_if_small(batch.select(F.col(key).cast("int").alias(key)).filter(F.col(key).isNotNull())
+        keys = (batch.select(F.col(key).cast("int").alias(key)).filter(F.col(key).isNotNull())
                                   .distinct())
         touched = staged.join(keys, staged[key].cast("int") == keys[key], "left_semi")
         versions = build_history(delivery_rows(touched, key), key)
         hist_path = wh.path("clean", name)
-        if not table_present(wh.spark, hist_path):
+        hist = jobs.history_table(wh, name)
+        if hist is None:
             create_table(versions, wh.name("clean", name), hist_path)
             return
-        hist = reattach_table(wh.spark, wh.name("clean", name), hist_path)
         kept = hist.join(keys, key, "left_anti")
         replace_table(wh, kept.unionByName(versions.select(*hist.columns)), "clean", name)
 
@@ -145,32 +144,32 @@ def start_customer_history(wh: Warehouse, max_files_per_trigger: int = 1) -> Str
 
 # --- queries over the given ledgers -------------------------------------------------------
 
-def _landed(spark: SparkSession, folder: str, names, label: str, daily_runs: int) -> Warehouse:
+def _landed(spark: SparkSession, folder: str, names, label: str, period: str) -> Warehouse:
     from tillroll.plans.pipeline_queries import new_warehouse
     wh = new_warehouse(spark, label)
-    jobs.replay(wh, jobs.ledger_sources(spark, folder, names), daily_runs, stages=("land",))
+    jobs.replay(wh, jobs.ledger_sources(spark, folder, names), period, stages=("land",))
     return wh
 
 
-def stream_rejected_sales(spark: SparkSession, folder: str, daily_runs: int = 3) -> DataFrame:
+def stream_rejected_sales(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
     """Stream the landed sales ledger into the quarantine; the quarantine read back."""
-    wh = _landed(spark, folder, ["store_sales"], "srej", daily_runs)
+    wh = _landed(spark, folder, ["store_sales"], "srej", period)
     run_until_caught_up(start_rejected_sales(wh))
     return spark.read.parquet(wh.path("clean", "stream_sales_rejects")).select(*REJECT_COLUMNS, "reject_reason")
 
 
-def stream_sales_to_fact(spark: SparkSession, folder: str, daily_runs: int = 3) -> DataFrame:
+def stream_sales_to_fact(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
     """Stream the landed sales ledger into the clean fact; the fact read back."""
-    wh = _landed(spark, folder, ["store_sales"], "sfact", daily_runs)
+    wh = _landed(spark, folder, ["store_sales"], "sfact", period)
     run_until_caught_up(start_sales_to_fact(wh))
     return spark.table(wh.name(*jobs.FACT)).select(
         "ss_item_sk", "ss_ticket_number", "ss_sold_date_sk", "ss_customer_sk", "ss_quantity", "ss_sales_price",
         "ss_net_paid", STAMP)
 
 
-def stream_monthly_category_sales(spark: SparkSession, folder: str, daily_runs: int = 3) -> DataFrame:
+def stream_monthly_category_sales(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
     """Stream sales into the fact and keep the monthly mart current; the mart read back."""
-    wh = _landed(spark, folder, ["store_sales", "item_dim", "date_dim"], "smart", daily_runs)
+    wh = _landed(spark, folder, ["store_sales", "item_dim", "date_dim"], "smart", period)
     for name in ("item_dim", "date_dim"):
         jobs.load_dimension(wh, name)
     run_until_caught_up(start_monthly_category_sales(wh))
@@ -178,9 +177,9 @@ def stream_monthly_category_sales(spark: SparkSession, folder: str, daily_runs:
         "sales_year", "sales_month", "product_category", "total_quantity_sold", "total_revenue")
 
 
-def stream_customer_history(spark: SparkSession, folder: str, daily_runs: int = 3) -> DataFrame:
+def stream_customer_history(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
     """Stream the landed customer ledger into the type-2 history; all versions read back."""
-    wh = _landed(spark, folder, ["customer_dim"], "scust", daily_runs)
+    wh = _landed(spark, folder, ["customer_dim"], "scust", period)
     run_until_caught_up(start_customer_history(wh))
     return spark.table(wh.name("clean", "customer_dim")).select(
         "c_customer_sk", "c_first_name", "c_last_name", "c_email_address", "is_active", "valid_from", "valid_to")
