@@ -89,7 +89,9 @@ def with_next_document(docs: DataFrame, each, schema: str, ranges: int | None =
     shuffled once, into ranges of doc_ids, and the head of each range also goes to
     the range before it. Only the bounds and heads of the ranges reach the driver.
     """
-    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several ranges for each task even out their sizes.
+    ranges = ranges or 8 * tasks
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     bounds = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
     below = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda b: b > F.col("doc_id"))) if bounds else F.lit(0)
@@ -104,7 +106,7 @@ def with_next_document(docs: DataFrame, each, schema: str, ranges: int | None =
     placed = (docs.withColumn("n", number)
               .withColumn("place", F.explode(F.when(F.col("doc_id").eqNullSafe(at(head, "long")), F.array(here, there))
                                              .otherwise(F.array(here))))
-              .select("place.range", "place.head", "doc_id", "text").repartition(ranges, "range")
+              .select("place.range", "place.head", "doc_id", "text").repartition(tasks, "range")
               .sortWithinPartitions("range", "head", F.desc_nulls_last("doc_id"), "text"))
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
