@@ -28,6 +28,7 @@ STRIDE = 512
 CHUNK_TEXTS = 500
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 1_500_000
+LINE_WORDS = 256
 
 BLOCKS = ("file int, start_in_file long, n_tokens long, doc_ids array<long>, lengths array<long>, "
           "checkpoints array<long>, bits binary")
@@ -47,31 +48,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``."""
         split = [t.split() for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-            self.pieces.clear()
-        for word in set().union(*split) - self.words.keys():
-            self.words[word] = self._word(word)
+        new = list(set().union(*split) - self.words.keys())
+        for at in range(0, len(new), LINE_WORDS):
+            self._learn(new[at:at + LINE_WORDS])
         known = self.words.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if any(a in word for a in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        ids = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text)):
-            if piece not in self.pieces:
-                self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], self.dtype).tobytes()
-            ids.append(self.pieces[piece])
-        return b"".join(ids)
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode ``words`` as one line; where a token begins in it tells its word."""
+        decoded = [w.decode("utf-8", "replace") for w in words]
+        line = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in decoded])
+        cuts = np.searchsorted([begin for begin, _ in line.offsets], ends) * self.dtype.itemsize
+        packed, begin = np.array(line.ids, self.dtype).tobytes(), 0
+        for word, end in zip(words, cuts.tolist()):
+            self.words[word] = packed[begin:end]
+            begin = end
 
 
 @lru_cache(maxsize=2)
