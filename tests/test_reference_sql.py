@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same, duck
 from tillroll.plans import churn_history, dimension_reports as D, marts as M, reference_sql as R
-from tillroll.plans import sales_reports as S
+from tillroll.plans import freshness, purchase_patterns as P, sales_reports as S
 
 CASES = {
     "sales_high_watermark": (S.sales_high_watermark, R.SALES_HIGH_WATERMARK_SQL),
@@ -44,6 +44,10 @@ CASES = {
     "orphan_sales_report": (M.orphan_sales_report, R.ORPHAN_SALES_REPORT_SQL),
     "late_dimension_report": (M.late_dimension_report, R.LATE_DIMENSION_REPORT_SQL),
     "churn_by_month_start": (churn_history.churn_by_month_start, R.CHURN_BY_MONTH_START_SQL),
+    "customer_cohort_retention": (P.customer_cohort_retention, R.CUSTOMER_COHORT_RETENTION_SQL),
+    "items_bought_together": (P.items_bought_together, R.ITEMS_BOUGHT_TOGETHER_SQL),
+    "sales_ledger_reconciliation": (P.sales_ledger_reconciliation, R.SALES_LEDGER_RECONCILIATION_SQL),
+    "mart_freshness_report": (freshness.mart_freshness_report, R.MART_FRESHNESS_REPORT_SQL),
 }
 
 

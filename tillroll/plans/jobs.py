@@ -62,6 +62,7 @@ PARTITION_LOG = ("clean", "store_sales_partition_log")
 BASE = ("marts", "sales_by_date_item")
 MART = ("marts", "monthly_category_sales")
 CHURN = ("marts", "customer_churn_120")
+CHURN_INPUTS = ("store_sales", "customer_dim", "date_dim")
 
 
 # --- raw layer ---------------------------------------------------------------------
@@ -280,6 +281,8 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     fact = _fact_table(wh)
     if fact is None:
         return None
+    # Read before the log, which then holds every partition loaded up to here.
+    loaded = read_watermark(wh, *FACT) or FLOOR_TS
     wm = read_watermark(wh, *BASE) or FLOOR_TS
     log = reattach_table(spark, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
     if log is None:
@@ -312,7 +315,7 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     if base is None or dates is None or items is None:
         return None
     # Republish only when the sums or a dimension the mart joins moved since the last publish.
-    inputs = {BASE[1]: source_hi, **{n: read_watermark(wh, "clean", n) or FLOOR_TS for n in ("date_dim", "item_dim")}}
+    inputs = {BASE[1]: source_hi, FACT[1]: loaded, **{n: read_watermark(wh, "clean", n) or FLOOR_TS for n in ("date_dim", "item_dim")}}
     published = {n: read_watermark(wh, MART[0], f"{MART[1]}/{n}") for n in inputs}
     if inputs == published and table_present(spark, wh.path(*MART)):
         return reattach_table(spark, wh.name(*MART), wh.path(*MART))
@@ -342,6 +345,7 @@ def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:
     last = read_watermark(wh, *CHURN)
     if last is not None and as_of < last.date():
         return reattach_table(wh.spark, wh.name(*CHURN), wh.path(*CHURN))
+    inputs = {n: read_watermark(wh, "clean", n) or FLOOR_TS for n in CHURN_INPUTS}
     fact, custs, dates = _fact_table(wh), history_table(wh, "customer_dim"), history_table(wh, "date_dim")
     if custs is None or dates is None:
         return None
@@ -350,6 +354,8 @@ def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:
     current = filter_current(custs).select("c_customer_sk", "c_first_name", "c_last_name", "c_email_address")
     cal = filter_current(dates).select("d_date_sk", "d_date")
     out = replace_table(wh, churn_list(current, fact, cal, as_of), *CHURN, ["churn_status"])
+    for name, at in inputs.items():
+        commit_watermark(wh, CHURN[0], f"{CHURN[1]}/{name}", at)
     commit_watermark(wh, *CHURN, dt.datetime.combine(as_of, dt.time()))
     return out
 

@@ -402,3 +402,51 @@ STREAM_MONTHLY_CATEGORY_SALES_SQL = MONTHLY_CATEGORY_SALES_SQL
 
 STREAM_CUSTOMER_HISTORY_SQL = (f"WITH {CUSTOMER_HISTORY_CTE} SELECT c_customer_sk, c_first_name, c_last_name, "
                                f"c_email_address, is_active, valid_from, valid_to FROM ch")
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {FACT_CTES}, {DATE_HISTORY_CTE},
+p AS (SELECT f.ss_customer_sk, f.ss_net_paid, date_trunc('month', d.d_date) AS m
+      FROM fact f JOIN dh d ON f.ss_sold_date_sk = d.d_date_sk AND d.is_active),
+c AS (SELECT ss_customer_sk, min(m) AS cohort FROM p GROUP BY 1),
+n AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, m) AS INTEGER) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT ss_customer_sk) AS customers,
+       CAST(sum(ss_net_paid) AS DECIMAL(17,2)) AS revenue
+FROM p JOIN c USING (ss_customer_sk) JOIN n USING (cohort) GROUP BY cohort, m"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""WITH {FACT_CTES},
+n AS (SELECT ss_item_sk, count(DISTINCT ss_ticket_number) AS n FROM fact GROUP BY 1),
+t AS (SELECT a.ss_item_sk AS item_sk, b.ss_item_sk AS companion_sk, count(DISTINCT a.ss_ticket_number) AS baskets_together
+      FROM fact a JOIN fact b ON a.ss_ticket_number = b.ss_ticket_number AND a.ss_item_sk != b.ss_item_sk GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY item_sk ORDER BY baskets_together DESC, companion_sk) AS INTEGER)
+             AS companion_rank FROM t)
+SELECT item_sk, companion_sk, companion_rank, baskets_together, baskets_together / i.n AS share,
+       baskets_together / i.n / (c.n / (SELECT count(DISTINCT ss_ticket_number) FROM fact)) AS lift
+FROM k JOIN n i ON i.ss_item_sk = item_sk JOIN n c ON c.ss_item_sk = companion_sk WHERE companion_rank <= 10"""
+
+SALES_LEDGER_RECONCILIATION_SQL = f"""WITH r AS (
+  SELECT *, coalesce({VALID_PRED}, FALSE) AS valid, row_number() OVER (
+    PARTITION BY coalesce({VALID_PRED}, FALSE), ss_item_sk, ss_ticket_number ORDER BY {STAMP} DESC, {_desc(SALES_COLS)}) AS place
+  FROM store_sales)
+SELECT CAST(date_trunc('month', {STAMP}) AS DATE) AS landed_month,
+       CASE WHEN NOT valid THEN 'rejected' WHEN place > 1 THEN 'superseded'
+            WHEN ss_sold_date_sk IN (SELECT d_date_sk FROM date_dim WHERE d_date_sk IS NOT NULL)
+             AND ss_item_sk IN (SELECT i_item_sk FROM item_dim WHERE i_item_sk IS NOT NULL) THEN 'published'
+            ELSE 'unmatched' END AS fate,
+       count(*) AS row_count, CAST(sum(ss_quantity) AS BIGINT) AS units, CAST(sum(ss_net_paid) AS DECIMAL(17,2)) AS revenue
+FROM r GROUP BY 1, 2"""
+
+MART_FRESHNESS_REPORT_SQL = """WITH s AS (
+  SELECT 'store_sales' AS ledger, bronze_ingestion_ts AS landed FROM store_sales
+  UNION SELECT 'customer_dim', bronze_ingestion_ts FROM customer_dim
+  UNION SELECT 'item_dim', bronze_ingestion_ts FROM item_dim
+  UNION SELECT 'date_dim', bronze_ingestion_ts FROM date_dim),
+t(table_name, ledger) AS (VALUES
+  ('sales_fact', 'store_sales'), ('customer_history', 'customer_dim'), ('item_history', 'item_dim'),
+  ('date_history', 'date_dim'), ('monthly_category_sales', 'store_sales'), ('monthly_category_sales', 'item_dim'),
+  ('monthly_category_sales', 'date_dim'), ('customer_churn_120', 'store_sales'),
+  ('customer_churn_120', 'customer_dim'), ('customer_churn_120', 'date_dim'))
+SELECT table_name, ledger,
+       coalesce(max(landed) FILTER (landed < TIMESTAMP '2025-01-01'), TIMESTAMP '1900-01-01') AS committed_watermark,
+       coalesce(max(landed), TIMESTAMP '1900-01-01') AS newest_arrival,
+       count(landed) FILTER (landed >= TIMESTAMP '2025-01-01') AS pending_deliveries
+FROM t LEFT JOIN s USING (ledger) GROUP BY 1, 2"""
