@@ -149,7 +149,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have at least that Jaccard similarity."""
+    """The classes (a, b) of the pairs (x, y, a, b) whose shingle sets have at least that Jaccard similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -159,31 +159,29 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                 keep.append(len(both) - union >= similarity * union)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+    return (pairs.join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("of_x")), "x")
+            .join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("of_y")), "y")
+            .select("a", "b", "of_x", "of_y").mapInArrow(run, "a long, b long"))
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """(node, root): the smallest node that each node of ``links`` (a, b) is connected with.
+    """(node, root): the smallest node that each node of ``links`` (a, b) is connected with; roots are left out.
 
     Alternates two steps that hang every node under a smaller one until only stars
     are left. Each is an aggregation and a join, so no node's links come together.
     """
-    state, links = None, saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = large.where("a != b")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").union(least)
         links = saved(small.distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct())
-        state = now
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1)))
+        inner = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+        if not inner.count():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -201,25 +199,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = saved(texts, "texts")
     members = texts.where("node is not null").select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = saved(members.join(shared, "bucket"), "buckets")
+    members = saved(members.join(shared, "bucket").withColumn("root", F.col("node")), "buckets")
     found = members.select("node").distinct()
     sets = saved(_shingle_sets(docs.join(saved(found, "members"), docs["doc_id"] == F.col("node"), "left_semi")
                                .dropDuplicates(["doc_id"])), "shingles")
-    links, classes, turn = None, members.select("node", F.col("node").alias("root")).distinct(), 0
-    idle = 0
+    merged, turn, idle = None, 0, 0
     while idle < 2:
-        # Hubs are the members of smallest hash; every turn hashes anew. Who is in a hub's class is settled.
-        placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        hubs = placed.groupBy("bucket").agg(F.array(*[
-            F.min(F.struct(F.xxhash64(F.lit(HUBS * turn + i), "node").alias("h"), "node", "root")) for i in range(HUBS)]).alias("hubs"))
-        pairs = (placed.join(hubs, "bucket").withColumn("hub", F.explode("hubs"))
-                 .where("root != hub.root").select(F.greatest("hub.node", "node").alias("a"), F.least("hub.node", "node").alias("b"))
-                 .distinct())
-        new = saved(_similar(pairs, sets, similarity), "new-links")
+        # The first hub is the smallest member, so that most classes are stars at once; all others are drawn by
+        # hash, anew in every turn. Buckets whose members are in one class are settled.
+        order = [F.xxhash64(F.lit(HUBS * turn + i), "node") if turn or i else F.col("node") for i in range(HUBS)]
+        hubs = members.groupBy("bucket").agg(
+            F.array(*[F.min(F.struct(o.alias("order"), "node", "root")) for o in order]).alias("hubs"),
+            F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket", "hubs")
+        pairs = (members.join(hubs, "bucket").withColumn("hub", F.explode("hubs")).where("root != hub.root")
+                 .select(F.greatest("hub.node", "node").alias("x"), F.least("hub.node", "node").alias("y"),
+                         F.greatest("hub.root", "root").alias("a"), F.least("hub.root", "root").alias("b")).distinct())
+        links = saved(_similar(pairs, sets, similarity).distinct(), "new-links")
         turn, idle = turn + 1, idle + 1
-        if not new.isEmpty():
-            links, idle = new if links is None else links.union(new), 0
-            classes = connected(links)
-    of_text = texts.select("text_key", "node").join(classes, "node", "left").select(
+        if links.count():
+            moved, idle = connected(links), 0
+            merged = moved if merged is None else merged.union(moved)
+            members = saved(members.join(moved.select(F.col("node").alias("root"), F.col("root").alias("under")), "root", "left")
+                            .select("bucket", "node", F.coalesce("under", "root").alias("root")), "buckets")
+    if merged is None:
+        return marked.join(texts.select("text_key", "node"), "text_key").select("doc_id", F.col("node").alias("class_id"))
+    of_text = texts.select("text_key", "node").join(connected(merged.toDF("a", "b")), "node", "left").select(
         "text_key", F.coalesce("root", "node").alias("class_id"))
     return marked.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", "class_id")
