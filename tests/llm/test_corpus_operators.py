@@ -199,6 +199,32 @@ def test_near_duplicates_match_brute_force(session, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_an_original_is_found_among_copies_that_differ_from_each_other(session):
+    """Invented texts: each copy is like the original, but not like the other copies."""
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(400)]
+    rows = [(900, " ".join(original), "en", "s")]
+    for i in range(1500):
+        copy = original[:]
+        for k in range(7):
+            copy[5 + 57 * k + rng.randrange(50)] = f"edit{i}-{k}"
+        rows.append((i if i < 900 else i + 1, " ".join(copy), "en", "s"))
+    got = near_duplicates.near_duplicates(docs_of(session, rows)).select("class_id").distinct().collect()
+    assert [r["class_id"] for r in got] == [0]
+
+
+def test_near_duplicates_are_found_among_texts_with_the_same_boilerplate(session):
+    """Invented texts: the boilerplate makes all of them nearly similar, and pairs share a little more."""
+    boilerplate = [f"b{i}" for i in range(304)]
+    rows = []
+    for i in range(600):
+        own = [f"own{i}-{k}" for k in range(30)]
+        rows.append((i, " ".join(boilerplate + [f"pair{i // 2}-{k}" for k in range(15)] + own), "en", "s"))
+    # Pairs have 315 of 375 shingles in common, others 300 of 390.
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs_of(session, rows)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_text_scores_match_counts(session, odd, empty):
     docs = odd.where("doc_id is not null").dropDuplicates(["doc_id"])
     tokens = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in docs.collect()}

@@ -7,10 +7,11 @@ it is later than all places already taken. Two signatures agree at a place as
 often as the probability Jaccard similarity of the documents.
 
 Documents that agree on a band of the signature share a bucket. In each bucket the
-members are compared with a few hubs, by their true shingle sets, so a bucket of any
-size costs a few comparisons a member. Where a bucket's members still belong to
-different classes, further rounds with other hubs follow until two in a row find no
-new link.
+members are compared with a few hubs, by their true shingle sets, which joins most
+classes at a few comparisons a member. Rounds with other hubs follow as long as they
+find links. The members of every bucket that then still holds several classes are
+joined exactly: sets as similar as asked for share one of their rarest shingles, so
+all pairs from different classes that do are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import saved
@@ -32,6 +33,8 @@ PLACES = 128
 BAND = 5
 CHUNK_CHARS = 1 << 20
 HUBS = 2
+# Long lists of documents with a rare shingle are cut into so many parts.
+PARTS = 64
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -164,6 +167,50 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select("a", "b", "of_x", "of_y").mapInArrow(run, "a long, b long"))
 
 
+def _rare_pairs(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (x, y, a, b) of ``nodes`` (node, root) from different classes that can be similar, and few others.
+
+    Shingles are ordered by how many nodes have them, rarest first. If two sets have
+    enough in common, their first common shingle comes early in both, and enough of
+    either set follows it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, packed in enumerate(batch.column(2).to_pylist()):
+                found = np.frombuffer(packed, np.uint32).astype(np.int64)
+                same = lambda c: np.full(len(found), batch.column(c)[i].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (same(0), same(1), np.full(len(found), len(found)), found)],
+                                                 ["node", "root", "size", "shingle"])
+
+    every = saved(nodes.join(sets, "node").select("node", "root", "shingles").mapInArrow(
+        run, "node long, root long, size long, shingle long"), "open-shingles")
+    # Shingles of a single class link nothing, but they count for the places of the others.
+    held = every.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("several")).where("n > 1")
+    of_node = Window.partitionBy("node")
+    alone = F.col("size") - F.count("*").over(of_node)
+    need = lambda share: F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
+    overlap = similarity / (1 + similarity)
+    early = saved(every.join(held, "shingle").withColumn("place", alone + F.row_number().over(of_node.orderBy("n", "shingle")))
+                  .where(F.col("several") & (F.col("place") <= need(similarity)))
+                  .withColumn("short", F.col("place") <= need(2 * overlap)), "rare-shingles")
+
+    def lists(rows: DataFrame, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("node"), F.lit(PARTS))
+        return rows.groupBy("shingle", F.col("root").alias(f"root_{name}"), part).agg(
+            F.collect_list(F.struct("node", "size", "place")).alias(name)).select("shingle", f"root_{name}", name)
+
+    def possible(s: Column, l: Column) -> Column:
+        follow = F.least(s["size"] - s["place"], l["size"] - l["place"])
+        return (s["size"] <= l["size"]) & (1 + follow >= overlap * (s["size"] + l["size"]) - 1e-6)
+
+    # The smaller set of a pair has the shingle earlier than the larger one needs to.
+    pairs = (lists(early.where("short"), "s").join(lists(early, "l"), "shingle").where("root_s != root_l")
+             .withColumn("pair", F.explode(F.flatten(F.transform("s", lambda s: F.transform(
+                 F.filter("l", lambda l: possible(s, l)), lambda l: F.struct(s["node"].alias("s"), l["node"].alias("l"))))))))
+    return pairs.select(F.greatest("pair.s", "pair.l").alias("x"), F.least("pair.s", "pair.l").alias("y"),
+                        F.greatest("root_s", "root_l").alias("a"), F.least("root_s", "root_l").alias("b")).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each node of ``links`` (a, b) is connected with; roots are left out.
 
@@ -198,29 +245,40 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = marked.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
     texts = saved(texts, "texts")
     members = texts.where("node is not null").select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = saved(members.join(shared, "bucket").withColumn("root", F.col("node")), "buckets")
+    shared = members.groupBy("bucket").count().where("count > 1")
+    # How many neighbours a document has in all its buckets; the original of many copies has the most.
+    near = F.sum("count").over(Window.partitionBy("node"))
+    members = saved(members.join(shared, "bucket").select("bucket", "node", F.col("node").alias("root"), near.alias("near")), "buckets")
     found = members.select("node").distinct()
     sets = saved(_shingle_sets(docs.join(saved(found, "members"), docs["doc_id"] == F.col("node"), "left_semi")
                                .dropDuplicates(["doc_id"])), "shingles")
-    merged, turn, idle = None, 0, 0
-    while idle < 2:
-        # The first hub is the smallest member, so that most classes are stars at once; all others are drawn by
-        # hash, anew in every turn. Buckets whose members are in one class are settled.
-        order = [F.xxhash64(F.lit(HUBS * turn + i), "node") if turn or i else F.col("node") for i in range(HUBS)]
-        hubs = members.groupBy("bucket").agg(
-            F.array(*[F.min(F.struct(o.alias("order"), "node", "root")) for o in order]).alias("hubs"),
-            F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket", "hubs")
-        pairs = (members.join(hubs, "bucket").withColumn("hub", F.explode("hubs")).where("root != hub.root")
-                 .select(F.greatest("hub.node", "node").alias("x"), F.least("hub.node", "node").alias("y"),
-                         F.greatest("hub.root", "root").alias("a"), F.least("hub.root", "root").alias("b")).distinct())
+    merged, turn, last = None, 0, False
+    while True:
+        unsettled = F.min("root").alias("least"), F.max("root").alias("most")
+        if last:
+            several = members.groupBy("bucket").agg(*unsettled).where("least < most")
+            pairs = _rare_pairs(members.join(several, "bucket", "left_semi").select("node", "root").distinct(), sets, similarity)
+        else:
+            # The first hubs are the smallest member, so that most classes are stars at once, and the one with most
+            # neighbours; all others are drawn by hash, anew in every turn.
+            order = [F.xxhash64(F.lit(HUBS * turn + i), "node") for i in range(HUBS)] if turn else [F.col("node"), -F.col("near")]
+            hubs = members.groupBy("bucket").agg(
+                F.array(*[F.min(F.struct(o.alias("order"), "node", "root")) for o in order]).alias("hubs"),
+                *unsettled).where("least < most").select("bucket", "hubs")
+            pairs = (members.join(hubs, "bucket").withColumn("hub", F.explode("hubs")).where("root != hub.root")
+                     .select(F.greatest("hub.node", "node").alias("x"), F.least("hub.node", "node").alias("y"),
+                             F.greatest("hub.root", "root").alias("a"), F.least("hub.root", "root").alias("b")).distinct())
         links = saved(_similar(pairs, sets, similarity).distinct(), "new-links")
-        turn, idle = turn + 1, idle + 1
-        if links.count():
-            moved, idle = connected(links), 0
+        linked, turn = links.count() > 0, turn + 1
+        if linked:
+            moved = connected(links)
             merged = moved if merged is None else merged.union(moved)
+        if last:
+            break
+        if linked:
             members = saved(members.join(moved.select(F.col("node").alias("root"), F.col("root").alias("under")), "root", "left")
-                            .select("bucket", "node", F.coalesce("under", "root").alias("root")), "buckets")
+                            .select("bucket", "node", F.coalesce("under", "root").alias("root"), "near"), "buckets")
+        last = not linked
     if merged is None:
         return marked.join(texts.select("text_key", "node"), "text_key").select("doc_id", F.col("node").alias("class_id"))
     of_text = texts.select("text_key", "node").join(connected(merged.toDF("a", "b")), "node", "left").select(
