@@ -153,6 +153,17 @@ def test_main_text_follows_the_host(session):
     assert (got[6], got[7], got[8]) == ("Hi", "", "plain < text")
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div class=post"])
+def test_main_text_keeps_title_and_lead_beside_sections(session, outer):
+    section = "<section><h2>Part</h2><p>Many words of this part, more than the lead has.</p></section>"
+    page = (f"<html><body><div><a href=/>Home</a> <a href=/news>All the news</a></div><{outer}><h1>Title</h1><p>The lead.</p>"
+            f"{section * 2}</{outer.split()[0]}></body></html>")
+    rows = [(i, "http://b.example/x", page) for i in range(3)]
+    got = html_text.extract_main_text(session.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    part = "\nPart\nMany words of this part, more than the lead has."
+    assert {r["text"] for r in got} == {"Title\nThe lead." + part * 2}
+
+
 def test_packing_keeps_every_token(odd, empty):
     rows = packing.pack_documents(odd, (64, 256, 1024)).collect()
     sizes = Counter()

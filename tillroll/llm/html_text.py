@@ -1,7 +1,8 @@
 """Main text of web pages, by the container that a host's pages agree on.
 
-Every page names the innermost container that holds most of its prose, as a path of
-tags and classes with numbers generalised. Pages of one host share templates, so
+Every page names the container of its article, as a path of tags and classes with
+numbers generalised: the innermost one that holds most of the prose, widened to what
+else belongs to the article, such as a title and a lead beside nested sections. Pages of one host share templates, so
 the path named most often on a host is where its articles are, and every page of
 the host is extracted again from there. A page without that path uses its own.
 """
@@ -110,8 +111,16 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     return out
 
 
+def _below(path: str, container: str) -> bool:
+    return path == container or path.startswith(container + "/")
+
+
 def article_path(blocks: list[tuple[str, str, int]]) -> str:
-    """The innermost path that could hold an article and has at least ``MOST`` of the prose."""
+    """The path of the article: the innermost one with at least ``MOST`` of the prose, widened to the whole article.
+
+    It is widened to the outermost article or main element around it. Without a main
+    element it goes on to every parent that adds text, unless most of that is links.
+    """
     held: dict[str, int] = defaultdict(int)
     for path, _, prose in blocks:
         while True:
@@ -120,13 +129,28 @@ def article_path(blocks: list[tuple[str, str, int]]) -> str:
                 break
             path = path.rpartition("/")[0]
     fine = [p for p, n in held.items() if n >= MOST * held[""] and re.split(r"[/.]", p.rpartition("/")[2])[0] in ARTICLES]
-    return max(fine, key=lambda p: (p.count("/"), held[p], p), default="")
+    best = max(fine, key=lambda p: (p.count("/"), held[p], p), default="")
+    parts = best.split("/")
+    tags = [p.partition(".")[0] for p in parts]
+    marked = next((i for i, t in enumerate(tags) if t in ("article", "main")), None)
+    end = len(parts) if marked is None else marked + 1
+    best = "/".join(parts[:end])
+    if "main" in tags[:end]:
+        return best
+    for n in range(end - 1, 1, -1):
+        parent = "/".join(parts[:n])
+        added = [(len(text), prose) for path, text, prose in blocks if _below(path, parent) and not _below(path, best)]
+        if 2 * sum(prose for _, prose in added) < sum(size for size, _ in added):
+            break
+        if added:
+            best = parent
+    return best
 
 
 def main_text(blocks: list[tuple[str, str, int]], path: str | None) -> str:
     """The text below ``path``, or below the page's own best path where it has none there."""
     for p in (path, article_path(blocks)):
-        if p is not None and (found := [t for at, t, _ in blocks if at == p or at.startswith(p + "/")]):
+        if p is not None and (found := [t for at, t, _ in blocks if _below(at, p)]):
             return "\n".join(found)
     return ""
 
