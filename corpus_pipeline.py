@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and returns documents again, the last one the
 sequences. Its result is written before the next stage reads it, so a lost executor
 or a failed stage costs only that stage.
+
+Rows are told apart by a number of their own, since a doc_id can be null or repeated.
+The first stage adds it and the source mix, which repeats rows, takes it away.
 """
 
 from __future__ import annotations
@@ -14,37 +17,56 @@ from tillroll.llm import language, mixing, near_duplicates, packing, toxicity
 from tillroll.llm.common import read_table, saved, share_library
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids`` (column id), null included."""
-    ids = saved(ids, "kept")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that it stays the same."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's number in place of its doc_id, for operators that tell documents apart by it."""
+    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose number is among the doc_ids of ``rows``."""
+    return docs.join(saved(rows.select(F.col("doc_id").alias(ROW)), "kept"), ROW, "left_semi").select(docs.columns)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: those without a text or without a letter."""
     share_library(spark)
-    found = language.identify_language(docs, language.train(docs))
-    return _keep(docs, found.where("lang_pred != 'und'").select(F.col("doc_id").alias("id")).distinct())
+    docs = _numbered(docs)
+    found = language.identify_language(_by_row(docs), language.train(docs))
+    return _keep(docs, found.where("lang_pred != 'und'"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of at least 0.7."""
     share_library(spark)
-    scores = toxicity.score_toxicity(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
-    worst = scores.groupBy("doc_id").agg(F.max("predicted").alias("toxic"))
-    return _keep(docs, worst.where("toxic = 0").select(F.col("doc_id").alias("id")))
+    docs = _numbered(docs)
+    scores = toxicity.score_toxicity(_by_row(docs), toxicity.train(docs, read_table(spark, sf_dir, "labels")))
+    return _keep(docs, scores.where("predicted = 0"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest doc_id of each class of near-duplicates."""
     share_library(spark)
-    classes = near_duplicates.near_duplicates(docs).where("doc_id <=> class_id")
-    return _keep(docs, classes.select(F.col("doc_id").alias("id")).distinct()).dropDuplicates(["doc_id"])
+    docs = _numbered(docs)
+    classes = near_duplicates.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(classes, ROW).groupBy("class_id").agg(F.min_by(ROW, order).alias("doc_id"))
+    return _keep(docs, first)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    return mixing.repeat_documents(docs, mixing.mix_sources(docs))
+    docs = _numbered(docs)
+    given = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id")
+    mixed = mixing.repeat_documents(given, mixing.mix_sources(given))
+    return mixed.drop("doc_id").withColumnRenamed("given_id", "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
