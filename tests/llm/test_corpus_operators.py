@@ -249,6 +249,20 @@ def test_text_scores_match_counts(session, odd, empty):
     assert maxent.score_texts(empty).count() == 0
 
 
+def test_every_training_document_corrects_the_weights(session, monkeypatch):
+    rows = [(i, f"word{i} and word{i + 1}", "en", "s") for i in range(200)]
+    used, add_up = [], maxent._sum_over_tasks
+
+    def watched(docs, add, vocabulary):
+        used.append([r["doc_id"] for r in docs.select("doc_id").collect()])
+        return add_up(docs, add, vocabulary)
+
+    monkeypatch.setattr(maxent, "_sum_over_tasks", watched)
+    maxent.score_texts(docs_of(session, rows))
+    counted, *corrected = used
+    assert sorted(i for ids in corrected for i in ids) == sorted(counted)
+
+
 def test_toxicity_is_learned_from_labels(session, odd, empty):
     """The insults are invented words, planted in half of the texts."""
     rng = random.Random(4)

@@ -8,7 +8,7 @@ its smoothed frequency.
 
 Counts cover the whole training text. Weights start from the counts of features and
 classes and are then corrected in rounds: each round takes the next slice of the
-training documents, every task adds up the gradient of its documents, and the sums
+training documents, until all were used once; every task adds up the gradient of its documents, and the sums
 move the weights. Words beyond the ``COMMON`` most frequent aren't sent to the
 tasks; their counts are joined to the documents that use them.
 """
@@ -36,7 +36,8 @@ SINGLE = 32
 BUCKETS = 4096
 FEATURES = 4
 CHUNK_TOKENS = 1 << 14
-ROUNDS, SLICES, RATE = 3, 12, 0.5
+# Each round takes its own slice, so there are as many slices as rounds.
+ROUNDS, RATE = 3, 0.5
 
 
 class Vocabulary(dict):
@@ -219,9 +220,9 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
     weights = np.log((seen + 5 * usual) / (of_bucket + 5) / usual) / 2
     weights[0] += np.log(usual)
     for turn in range(ROUNDS):
-        part = training.where(fold(F.concat(F.lit("slice"), F.col("doc_id").cast("string")), SLICES) == turn)
+        part = training.where(fold(F.concat(F.lit("slice"), F.col("doc_id").cast("string")), ROUNDS) == turn)
         gradient = _sum_over_tasks(part, _add_gradient(weights.astype(np.float32)), vocabulary)
-        weights += RATE * gradient / (seen / SLICES + 0.02 * of_bucket / SLICES + 5)
+        weights += RATE * gradient / (seen / ROUNDS + 0.02 * of_bucket / ROUNDS + 5)
     weights = weights.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
