@@ -118,6 +118,18 @@ def test_nearest_neighbours_reach_brute_force(session):
     assert multi_index.nearest_neighbours(frame.limit(0)).count() == 0
 
 
+def test_nearest_neighbours_find_long_vectors(session):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 16)) * rng.lognormal(sigma=1.0, size=(3000, 1))
+    frame = session.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in multi_index.nearest_neighbours(frame, k=10).collect()}
+    queries = np.arange(0, 3000, 20)
+    scores = x[queries] @ x.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    near = {(int(q), int(i)) for q, row in zip(queries, scores) for i in np.argsort(-row)[:10]}
+    assert len(found & near) >= 0.97 * len(near)
+
+
 def test_token_files_give_the_same_ids_back(session, odd, empty):
     text = token_files.tokenizer_text()
     tokenizer = token_files.word_encoder(text).tokenizer

@@ -2,7 +2,7 @@
 
 Vectors are cut into halves, and each half is quantised with its own ``CENTROIDS``
 centroids, so a vector falls into one of ``CENTROIDS`` squared cells. A query visits
-cells in the order of their summed distance, taken from a heap, until they hold
+cells in the order of the inner product with their centroids, taken from a heap, until they hold
 ``SHARE`` of all entries, and the entries of those cells are ranked by their exact
 inner product. The share is what fixes recall: on embeddings with little structure
 0.65 finds 95 of 100 true neighbours, and clustered ones need far less.
@@ -51,8 +51,8 @@ def nearest(points: np.ndarray, to: np.ndarray) -> np.ndarray:
 def cells_to_visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
     """The cells that a query visits, as a mask over all pairs of centroids.
 
-    ``first`` and ``second`` are the query's distances to the centroids of either
-    half. The heap holds the frontier of pairs not yet visited, so pairs leave it by
+    ``first`` and ``second`` are the query's negative inner products with the centroids
+    of either half, so long vectors come early whatever their distance. The heap holds the frontier of pairs not yet visited, so pairs leave it by
     growing sum without all of them being sorted.
     """
     i, j = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
@@ -122,7 +122,7 @@ def nearest_neighbours(rows: DataFrame, every: int = 20, k: int = 20, share: flo
         for pdf in batches:
             if len(pdf):
                 x = np.stack(pdf["vector"])
-                halves = [((b ** 2).sum(1) - 2 * q @ b.T) for q, b in zip((x[:, :half], x[:, half:]), books)]
+                halves = [-(q @ b.T) for q, b in zip((x[:, :half], x[:, half:]), books)]
                 pdf["visits"] = [np.packbits(cells_to_visit(a, b, sizes.reshape(shape), wanted)).tobytes() for a, b in zip(*halves)]
                 yield pdf
 
