@@ -39,7 +39,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents in no recognisable language: those without a text or without a letter."""
     share_library(spark)
     docs = _numbered(docs)
-    found = language.identify_language(_by_row(docs), language.train(docs))
+    model = language.train(docs)
+    if not model.families:
+        # Without a language to learn from, every text would count as unrecognisable.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(_by_row(docs), model)
     return _keep(docs, found.where("lang_pred != 'und'"))
 
 

@@ -21,3 +21,9 @@ def test_documents_with_null_or_repeated_ids_are_kept(spark, tmp_path):
     texts = [r["text"] for r in docs.collect()]
     assert {r[1] for r in lost} <= set(texts) and not any("blargh" in t for t in texts)
     assert sorted(docs.columns) == ["doc_id", "lang", "source", "text"]
+
+
+def test_documents_are_kept_where_no_language_is_known(spark):
+    rows = [(1, "some words", None, "s"), (2, "日本", None, "s"), (3, "42 !", None, "s"), (4, None, None, "s")]
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
