@@ -18,6 +18,7 @@ from tillroll.llm import (
     packing,
     token_files,
     toxicity,
+    whitening,
 )
 from tillroll.llm.common import fold, read_table, share_library
 
@@ -83,3 +84,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(language.training_rows(docs))
     return language.identify_language(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four main directions of all of them, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
