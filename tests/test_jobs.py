@@ -31,8 +31,7 @@ from tillroll.plans.maintenance import reattach_all
 from tillroll.plans.marts import churn_list, current_date_lookup, date_history, item_history, monthly_category_totals
 from tillroll.plans.marts import current_item_lookup, customer_history
 from tillroll.session import new_warehouse_root
-from tillroll.sources import fs
-from tillroll.sources.tables import Warehouse
+from tillroll.sources.tables import Warehouse, partition_files
 
 D1, D2, D3 = dt.date(2023, 12, 1), dt.date(2023, 12, 2), dt.date(2023, 11, 15)
 CONTENT = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_number", "ss_quantity",
@@ -89,11 +88,11 @@ def test_rerun_changes_nothing_and_redated_sale_leaves_partition(spark):
     wh = _warehouse(spark, "rerun")
     src = {"store_sales": _sales(spark)}
     jobs.run_pipeline(wh, src, ts(2, 0), dt.date(2024, 1, 1), stages=("land", "fact"))
-    assert f"ss_sold_date_sk={julian(D2)}" in fs.list_dirs(spark, wh.path(*jobs.FACT))
+    assert f"ss_sold_date_sk={julian(D2)}" in partition_files(spark, wh.path(*jobs.FACT))
     jobs.run_pipeline(wh, src, ts(4, 0), dt.date(2024, 1, 3), stages=("land", "fact"))
     before = _rows(spark.table(wh.name(*jobs.FACT)), CONTENT + ["bronze_ingestion_ts", "silver_ingestion_ts"])
     # Ticket 101 moved from D2 to D3, and no valid row is left on D2 but item 6's.
-    dirs = fs.list_dirs(spark, wh.path(*jobs.FACT))
+    dirs = partition_files(spark, wh.path(*jobs.FACT))
     assert f"ss_sold_date_sk={julian(D3)}" in dirs
     assert spark.table(wh.name(*jobs.FACT)).filter(f"ss_sold_date_sk = {julian(D2)}").count() == 1
     assert jobs.load_fact(wh) is False                      # nothing new: skipped

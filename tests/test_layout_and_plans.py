@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.helpers import julian, sale, sales_df, ts
 from tillroll.operators.clean import STAMP, clean_fact
 from tillroll.operators.incremental import extract_incremental
-from tillroll.operators.layout import partition_file_stats, zorder_cluster
+from tillroll.operators.layout import compact_files, partition_file_stats, zorder_cluster
 from tillroll.plans import churn_history, dimension_reports, jobs, marts, sales_reports
-from tillroll.plans.maintenance import compact_files, zorder_table
+from tillroll.plans.maintenance import zorder_table
 from tillroll.session import new_warehouse_root
-from tillroll.sources.tables import Warehouse, reattach_table, write_sized
+from tillroll.sources.tables import Warehouse, create_table, replace_partitions
 
 
 def _warehouse(spark, label):
@@ -40,10 +40,9 @@ def test_compaction_rewrites_only_fragmented_partitions(spark):
     fact = _many_sales(spark)
     # Three partitions written by many tasks (fragmented), one by a single task.
     frag = fact.filter(F.col(jobs.DATE_COL) != julian(dt.date(2023, 12, 4))).repartition(8)
-    write_sized(frag, wh.path(*jobs.FACT), [jobs.DATE_COL], sized=False)
+    create_table(wh, frag, *jobs.FACT, [jobs.DATE_COL], sized=False)
     whole = fact.filter(F.col(jobs.DATE_COL) == julian(dt.date(2023, 12, 4))).coalesce(1)
-    write_sized(whole, wh.path(*jobs.FACT), [jobs.DATE_COL], mode="append", sized=False)
-    reattach_table(spark, wh.name(*jobs.FACT), wh.path(*jobs.FACT))
+    replace_partitions(wh, whole, *jobs.FACT, jobs.DATE_COL, [julian(dt.date(2023, 12, 4))], sized=False)
     before_rows = sorted(map(tuple, spark.table(wh.name(*jobs.FACT)).collect()))
     before = _files(spark, wh)
     untouched = julian(dt.date(2023, 12, 4))
@@ -63,8 +62,7 @@ def test_zorder_keeps_rows_and_narrows_files(spark):
     wh = _warehouse(spark, "zorder")
     fact = _many_sales(spark, n=6000, days=2)
     # Start from the layout a load leaves: files sorted by item, each spanning all customers.
-    write_sized(fact.coalesce(4), wh.path(*jobs.FACT), [jobs.DATE_COL], rows_per_file=300, sized=False)
-    reattach_table(spark, wh.name(*jobs.FACT), wh.path(*jobs.FACT))
+    create_table(wh, fact.coalesce(4), *jobs.FACT, [jobs.DATE_COL], rows_per_file=300, sized=False)
     rows = sorted(map(tuple, spark.table(wh.name(*jobs.FACT)).collect()))
 
     def worst_spread():

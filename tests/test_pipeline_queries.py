@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck
-from tillroll.plans import maintenance, pipeline_queries as P, reference_sql as R
+from tillroll.plans import maintenance, pipeline_queries as P, reference_sql as R, upkeep
 from tillroll.streaming import jobs as streams
 
 CASES = {
@@ -15,6 +15,9 @@ CASES = {
     "ingest_raw_ledgers": (P.ingest_raw_ledgers, R.INGEST_RAW_LEDGERS_SQL),
     "reattach_lost_tables": (P.reattach_lost_tables, R.REATTACH_LOST_TABLES_SQL),
     "partition_fact_by_sale_date": (maintenance.partition_fact_by_sale_date, R.PARTITION_FACT_BY_SALE_DATE_SQL),
+    "withdraw_faulty_landings": (upkeep.withdraw_faulty_landings, R.WITHDRAW_FAULTY_LANDINGS_SQL),
+    "erase_customers": (upkeep.erase_listed_customers, R.ERASE_CUSTOMERS_SQL),
+    "stream_monthly_category_sales": (streams.stream_monthly_category_sales, R.STREAM_MONTHLY_CATEGORY_SALES_SQL),
     "stream_sales_to_fact": (streams.stream_sales_to_fact, R.STREAM_SALES_TO_FACT_SQL),
 }
 

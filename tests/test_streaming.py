@@ -40,7 +40,7 @@ def test_sales_stream_restarts_without_loss_or_repeats(spark):
     streams.run_until_caught_up(streams.start_rejected_sales(wh))
     # Stop, land more (including an older row), restart from the same checkpoints.
     late = src.filter("bronze_ingestion_ts >= '2024-01-01 03:00:00' OR bronze_ingestion_ts = '2024-01-01 01:00:00'")
-    late.write.mode("append").parquet(wh.path("raw", "store_sales"))
+    jobs.append_landing(wh, "store_sales", late)
     streams.run_until_caught_up(streams.start_sales_to_fact(wh))
     streams.run_until_caught_up(streams.start_rejected_sales(wh))
     streams.run_until_caught_up(streams.start_rejected_sales(wh))   # nothing new: no repeats

@@ -103,6 +103,13 @@ def merge_scd2(target: DataFrame, deliveries: DataFrame, key: str, stamp: str =
     return closed.select(*cols, *VERSION_COLS).unionByName(versions)
 
 
+def rewind_history(history: DataFrame, to: dt.datetime | str) -> DataFrame:
+    """The history as it was after the deliveries up to ``to``: later versions gone, those they closed open again."""
+    ended = F.coalesce(F.col("valid_to") <= ts_literal(to), F.lit(False))
+    return history.filter(F.col("valid_from") <= ts_literal(to)).withColumns(
+        {"is_active": ~ended, "valid_to": F.when(ended, F.col("valid_to"))})
+
+
 def open_versions(df: DataFrame, ts: dt.datetime | str | None) -> DataFrame:
     """Make rows open versions: active, valid from ``ts``, no end."""
     return df.withColumns({

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import fs
-from tillroll.sources.tables import Warehouse, reattach_table, replace_partitions
+from tillroll.sources.tables import Warehouse, partition_files, reattach_table, replace_partitions
 
 # Files are compacted towards this size.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -40,7 +39,7 @@ def fragmented_partitions(spark: SparkSession, path: str, col: str, target_bytes
     """
     out = {}
     names = None if only is None else [f"{col}={v}" for v in only]
-    for name, (files, size) in fs.partition_files(spark, path, names).items():
+    for name, (files, size) in partition_files(spark, path, names).items():
         key, _, value = name.partition("=")
         needed = max(1, math.ceil(size / target_bytes))
         if key == col and files > needed:

@@ -32,21 +32,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.clean import SALE_KEYS, STAMP, clean_fact, stamp_audit, ts_literal
-from tillroll.operators.history import build_history, delivery_rows, filter_current, merge_scd2
+from tillroll.operators.history import build_history, delivery_rows, filter_current, merge_scd2, rewind_history
 from tillroll.operators.incremental import FLOOR_TS, extract_incremental, skip_if_empty
 from tillroll.operators.layout import compact_files
 from tillroll.operators.merge import changed_rows
 from tillroll.plans.marts import churn_list
 from tillroll.plans.sales_reports import rejected_sales
 from tillroll.session import shared_dir
-from tillroll.sources import fs
 from tillroll.sources.ledgers import DIMENSION_KEYS, LEDGERS, read_ledger
 from tillroll.sources.tables import (
     Warehouse,
     append_batch,
     commit_watermark,
     create_table,
-    finish_swaps,
+    live_folders,
     read_watermark,
     reattach_table,
     replace_partitions,
@@ -55,11 +54,15 @@ from tillroll.sources.tables import (
 )
 
 DATE_COL = "ss_sold_date_sk"
+# Raw ledgers are split by the month that rows arrived in, as 202406 for June 2024.
+LANDED = "landed_month"
 SILVER = "silver_ingestion_ts"
 FACT = ("clean", "store_sales")
 REJECTS = ("clean", "store_sales_rejects")
 PARTITION_LOG = ("clean", "store_sales_partition_log")
 BASE = ("marts", "sales_by_date_item")
+# Days whose sums are written together.
+DATE_BLOCK = 30
 MART = ("marts", "monthly_category_sales")
 CHURN = ("marts", "customer_churn_120")
 CHURN_INPUTS = ("store_sales", "customer_dim", "date_dim")
@@ -71,13 +74,21 @@ def ingest_tables(wh: Warehouse, sources: Mapping[str, DataFrame], ts: dt.dateti
     """Land each source, whole and stamped with the run time, in its append-only raw ledger."""
     wh.ensure_namespaces()
     for name, df in sources.items():
-        batch = stamp_audit(df, STAMP, ts)
-        append_batch(batch, wh.name("raw", name), wh.path("raw", name))
+        append_landing(wh, name, stamp_audit(df, STAMP, ts))
 
 
-def raw_table(wh: Warehouse, name: str) -> DataFrame | None:
-    """The raw ledger ``name``, re-registered from its path if the catalog lost it."""
-    return reattach_table(wh.spark, wh.name("raw", name), wh.path("raw", name))
+def append_landing(wh: Warehouse, name: str, batch: DataFrame) -> None:
+    """Append stamped rows to the raw ledger ``name``."""
+    month = (F.year(STAMP) * 100 + F.month(STAMP)).cast("int")
+    append_batch(wh, batch.withColumn(LANDED, month), "raw", name, [LANDED])
+
+
+def raw_table(wh: Warehouse, name: str, after: dt.datetime = FLOOR_TS) -> DataFrame | None:
+    """The raw ledger ``name`` as delivered, without months that ended before ``after``."""
+    ledger = reattach_table(wh.spark, wh.name("raw", name), wh.path("raw", name))
+    if ledger is None:
+        return None
+    return ledger.filter(F.col(LANDED).isNull() | (F.col(LANDED) >= after.year * 100 + after.month)).drop(LANDED)
 
 
 def land_delivered(wh: Warehouse, sources: Mapping[str, DataFrame], until: dt.datetime) -> dict[str, bool]:
@@ -95,7 +106,7 @@ def land_delivered(wh: Warehouse, sources: Mapping[str, DataFrame], until: dt.da
             landed[name] = False
             continue
         hi = batch.agg(F.max(STAMP)).first()[0]
-        append_batch(batch, wh.name("raw", name), wh.path("raw", name))
+        append_landing(wh, name, batch)
         commit_watermark(wh, "raw", name, hi)
         landed[name] = True
     return landed
@@ -109,10 +120,10 @@ def landed_watermark(wh: Warehouse, name: str) -> dt.datetime:
     pushed into the Parquet scan, so older row groups are skipped by their
     statistics instead of the whole ledger being read.
     """
-    current = raw_table(wh, name)
+    marker = read_watermark(wh, "raw", name) or FLOOR_TS
+    current = raw_table(wh, name, marker)
     if current is None:
         return FLOOR_TS
-    marker = read_watermark(wh, "raw", name) or FLOOR_TS
     newer = current.filter(F.col(STAMP) > ts_literal(marker)).agg(F.max(STAMP)).first()[0]
     return newer or marker
 
@@ -120,7 +131,6 @@ def landed_watermark(wh: Warehouse, name: str) -> dt.datetime:
 # --- clean layer -----------------------------------------------------------------------
 
 def _fact_table(wh: Warehouse) -> DataFrame | None:
-    finish_swaps(wh, *FACT)
     return reattach_table(wh.spark, wh.name(*FACT), wh.path(*FACT))
 
 
@@ -133,11 +143,9 @@ def quarantine_rejects(wh: Warehouse, increment: DataFrame, watermark: dt.dateti
     """
     after = int((watermark - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
     rej = rejected_sales(increment).withColumn("loaded_after", F.lit(after).cast("bigint"))
-    path = wh.path(*REJECTS)
-    if not table_present(wh.spark, path):
-        create_table(rej, wh.name(*REJECTS), path, ["loaded_after"])
+    if not table_present(wh.spark, wh.path(*REJECTS)):
+        create_table(wh, rej, *REJECTS, ["loaded_after"])
         return
-    reattach_table(wh.spark, wh.name(*REJECTS), path)
     replace_partitions(wh, rej, *REJECTS, "loaded_after", [after])
 
 
@@ -151,8 +159,8 @@ def load_fact(wh: Warehouse, raw: DataFrame | None = None, quarantine: bool = Tr
     rewritten, and a sale moved to another date leaves its old partition.
     """
     spark = wh.spark
-    raw = raw if raw is not None else raw_table(wh, "store_sales")
     wm = read_watermark(wh, *FACT) or FLOOR_TS
+    raw = raw if raw is not None else raw_table(wh, "store_sales", wm)
     inc = extract_incremental(raw, STAMP, wm)
     if skip_if_empty(inc):
         return False
@@ -176,7 +184,7 @@ def log_rewritten_partitions(wh: Warehouse, dates) -> None:
     """Record which fact partitions a run rewrote (or emptied), for the marts to refresh.
 
     Readers of the log re-aggregate whole partitions, so recording a
-    partition twice, or one whose swap then failed, only costs a re-read.
+    partition twice, or one whose replacement then failed, only costs a re-read.
     Entries carry the time of logging, so a later one is newer than any mart
     refreshed before it, whatever data the run was for.
     """
@@ -185,12 +193,12 @@ def log_rewritten_partitions(wh: Warehouse, dates) -> None:
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(int(d), at) for d in sorted(set(dates))]
     df = wh.spark.createDataFrame(rows, f"{DATE_COL} int, rewritten_at timestamp_ntz")
-    append_batch(df, wh.name(*PARTITION_LOG), wh.path(*PARTITION_LOG))
+    append_batch(wh, df, *PARTITION_LOG)
 
 
 def create_fact(wh: Warehouse, batch: DataFrame) -> None:
     """First load of the clean fact, with every written partition logged."""
-    create_table(batch, wh.name(*FACT), wh.path(*FACT), [DATE_COL])
+    create_table(wh, batch, *FACT, [DATE_COL])
     log_rewritten_partitions(wh, _fact_partitions(wh))
 
 
@@ -233,7 +241,7 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
             .join(upserts.select(*SALE_KEYS), SALE_KEYS, "left_anti")
             .withColumn(SILVER, ts_literal(run_ts)))
     new_parts = keep.select(*batch.columns).unionByName(upserts.withColumn(SILVER, ts_literal(run_ts)))
-    # Logged before the swap (a crash then costs a harmless re-read) and after it
+    # Logged before the switch (a crash then costs a harmless re-read) and after it
     # (so a mart refreshed in between still sees the new contents).
     log_rewritten_partitions(wh, touched)
     replace_partitions(wh, new_parts, *FACT, DATE_COL, touched)
@@ -244,9 +252,9 @@ def apply_fact_batch(wh: Warehouse, target: DataFrame, batch: DataFrame, run_ts:
 def load_dimension(wh: Warehouse, name: str, raw: DataFrame | None = None, every_arrival: bool = False) -> bool:
     """Apply new deliveries of a dimension ledger to its type-2 history."""
     key = DIMENSION_KEYS[name]
-    raw = raw if raw is not None else raw_table(wh, name)
     target = history_table(wh, name)
     wm = read_watermark(wh, "clean", name) or FLOOR_TS
+    raw = raw if raw is not None else raw_table(wh, name, wm)
     inc = extract_incremental(raw, STAMP, wm)
     if skip_if_empty(inc):
         return False
@@ -255,28 +263,31 @@ def load_dimension(wh: Warehouse, name: str, raw: DataFrame | None = None, every
     if target is None:
         if wm != FLOOR_TS:
             raise RuntimeError(f"{wh.name('clean', name)} has a watermark but no files; restore it before loading")
-        hist = build_history(rows, key, every_arrival=every_arrival)
-        create_table(hist, wh.name("clean", name), wh.path("clean", name))
-        commit_watermark(wh, "clean", name, hi)
+        create_table(wh, build_history(rows, key, every_arrival=every_arrival), "clean", name)
     else:
-        # The swap commits the watermark too: merging the same deliveries again would repeat versions.
-        replace_table(wh, merge_scd2(target, rows, key, every_arrival=every_arrival), "clean", name, watermark=hi)
+        # A run that stopped before its watermark may have merged these deliveries already.
+        merged = merge_scd2(rewind_history(target, wm), rows, key, every_arrival=every_arrival)
+        replace_table(wh, merged, "clean", name)
+    commit_watermark(wh, "clean", name, hi)
     return True
 
 
 def history_table(wh: Warehouse, name: str) -> DataFrame | None:
-    finish_swaps(wh, "clean", name)
     return reattach_table(wh.spark, wh.name("clean", name), wh.path("clean", name))
 
 
 # --- marts -----------------------------------------------------------------------------
 
 def _fact_partitions(wh: Warehouse) -> list[int]:
-    return [int(d.split("=", 1)[1]) for d in fs.list_dirs(wh.spark, wh.path(*FACT)) if d.startswith(DATE_COL + "=")]
+    return [int(d.split("=", 1)[1]) for d in live_folders(wh.spark, wh.path(*FACT)) if d]
+
 
+def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None, publish: bool = False) -> DataFrame | None:
+    """Bring ``sales_by_date_item`` up to date and republish the monthly mart.
 
-def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> DataFrame | None:
-    """Bring ``sales_by_date_item`` up to date and republish the monthly mart."""
+    Only blocks of dates that hold a changed one are written again. ``publish`` republishes
+    the mart even if no watermark of its inputs moved.
+    """
     spark = wh.spark
     fact = _fact_table(wh)
     if fact is None:
@@ -292,19 +303,18 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     fresh = log.filter(F.col("rewritten_at") > ts_literal(wm)).agg(
         F.max("rewritten_at").alias("hi"), F.collect_set(DATE_COL).alias("dates")).first()
     base_path = wh.path(*BASE)
-    finish_swaps(wh, *BASE)
-    finish_swaps(wh, *MART)
     if fresh["hi"] is not None:
         changed = sorted(fresh["dates"])
-        live = set(_fact_partitions(wh))
         sums = fact.filter(F.col(DATE_COL).isin(changed)).groupBy(DATE_COL, "ss_item_sk").agg(
             F.sum("ss_quantity").alias("quantity"), F.sum("ss_net_paid").cast("decimal(17,2)").alias("revenue"),
-            F.count(F.lit(1)).alias("lines"))
+            F.count(F.lit(1)).alias("lines")).withColumn("date_block", F.floor(F.col(DATE_COL) / DATE_BLOCK).cast("int"))
         if table_present(spark, base_path):
+            blocks = sorted({d // DATE_BLOCK for d in changed})
             old = reattach_table(spark, wh.name(*BASE), base_path)
-            kept = old.filter(~F.col(DATE_COL).isin(changed) & F.col(DATE_COL).isin(sorted(live)))
-            sums = kept.select(*sums.columns).unionByName(sums)
-        replace_table(wh, sums, *BASE)
+            kept = old.filter(F.col("date_block").isin(blocks) & ~F.col(DATE_COL).isin(changed))
+            replace_partitions(wh, kept.select(*sums.columns).unionByName(sums), *BASE, "date_block", blocks)
+        else:
+            create_table(wh, sums, *BASE, ["date_block"])
         commit_watermark(wh, *BASE, fresh["hi"])
         source_hi = fresh["hi"]
     else:
@@ -317,7 +327,7 @@ def refresh_sales_mart(wh: Warehouse, run_ts: dt.datetime | None = None) -> Data
     # Republish only when the sums or a dimension the mart joins moved since the last publish.
     inputs = {BASE[1]: source_hi, FACT[1]: loaded, **{n: read_watermark(wh, "clean", n) or FLOOR_TS for n in ("date_dim", "item_dim")}}
     published = {n: read_watermark(wh, MART[0], f"{MART[1]}/{n}") for n in inputs}
-    if inputs == published and table_present(spark, wh.path(*MART)):
+    if not publish and inputs == published and table_present(spark, wh.path(*MART)):
         return reattach_table(spark, wh.name(*MART), wh.path(*MART))
     d = filter_current(dates).select("d_date_sk", "d_year", "d_moy")
     i = filter_current(items).select("i_item_sk", "i_category")
@@ -341,7 +351,6 @@ def rebuild_churn(wh: Warehouse, as_of: dt.date) -> DataFrame | None:
     Runs even when nothing new arrived.  A run for a date before the last
     published one leaves the list alone, so replaying an old day changes nothing.
     """
-    finish_swaps(wh, *CHURN)
     last = read_watermark(wh, *CHURN)
     if last is not None and as_of < last.date():
         return reattach_table(wh.spark, wh.name(*CHURN), wh.path(*CHURN))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.layout import TARGET_FILE_BYTES, compact_files, partition_file_stats, zorder_cluster
+from tillroll.operators.layout import partition_file_stats, zorder_cluster
 from tillroll.plans import jobs
 from tillroll.plans.pipeline_queries import PERIOD, new_warehouse
 from tillroll.sources import fs
-from tillroll.sources.tables import LAYERS, Warehouse, reattach_table, replace_table, write_sized
+from tillroll.sources.tables import LAYERS, Warehouse, reattach_table, replace_table
 
 FACT_OUT = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_number", "ss_quantity",
             "ss_sales_price", "ss_net_paid"]
@@ -33,8 +33,7 @@ def reattach_all(wh: Warehouse) -> list[str]:
 def zorder_table(wh: Warehouse, layer: str, table: str, cols, by: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite a partitioned table clustered on ``cols`` inside each ``by`` partition.
 
-    The whole table is swapped at once, so readers see the old files or the
-    new ones, never a mix.
+    Readers of a partition see its old files or its new ones, never a mix.
     """
     t = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
     clustered = zorder_cluster(t, cols, [by], rows_per_file=rows_per_file)
@@ -47,16 +46,6 @@ def _loaded_fact(spark: SparkSession, folder: str, label: str, period: str) -> W
     return wh
 
 
-def swap_in(wh: Warehouse, stage: str, layer: str, table: str) -> None:
-    """Move a staged copy of a table into place, setting the current one aside."""
-    path = wh.path(layer, table)
-    if fs.exists(wh.spark, path):
-        fs.rename(wh.spark, path, wh.superseded(layer, table))
-    fs.rename(wh.spark, stage, path)
-    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name(layer, table)}")
-    reattach_table(wh.spark, wh.name(layer, table), path)
-
-
 def weekly_zorder_maintenance(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Load the fact, cluster it by item and customer inside each date; the fact read back."""
     wh = _loaded_fact(spark, folder, "zorder", period)
@@ -67,9 +56,7 @@ def weekly_zorder_maintenance(spark: SparkSession, folder: str, period: str = PE
 def partition_fact_by_sale_date(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:
     """Load the fact split by sale date; row count per partition read back with its schema."""
     wh = _loaded_fact(spark, folder, "parts", period)
-    schema = spark.table(wh.name(*jobs.FACT)).schema
-    back = spark.read.schema(schema).parquet(wh.path(*jobs.FACT))
-    return back.groupBy(jobs.DATE_COL).agg(F.count(F.lit(1)).alias("row_count"))
+    return spark.table(wh.name(*jobs.FACT)).groupBy(jobs.DATE_COL).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def fact_partition_file_report(spark: SparkSession, folder: str, period: str = PERIOD) -> DataFrame:

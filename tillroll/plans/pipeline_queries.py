@@ -109,7 +109,7 @@ def ingest_raw_ledgers(spark: SparkSession, folder: str, runs=INGEST_RUNS) -> Da
     sources = jobs.ledger_sources(spark, folder)
     for ts in runs:
         jobs.ingest_tables(wh, sources, ts)
-    return spark.table(wh.name("raw", "store_sales"))
+    return jobs.raw_table(wh, "store_sales")
 
 
 def reattach_lost_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -450,3 +450,19 @@ SELECT table_name, ledger,
        coalesce(max(landed), TIMESTAMP '1900-01-01') AS newest_arrival,
        count(landed) FILTER (landed >= TIMESTAMP '2025-01-01') AS pending_deliveries
 FROM t LEFT JOIN s USING (ledger) GROUP BY 1, 2"""
+
+
+def _without_june(sql: str) -> str:
+    """``sql`` over ledgers that never held what landed in June 2024."""
+    kept = f"{STAMP} < TIMESTAMP '2024-06-01' OR {STAMP} >= TIMESTAMP '2024-07-01'"
+    ledgers = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE {kept})" for t in ("store_sales", "item_dim", "date_dim"))
+    return f"WITH {ledgers}, {sql.removeprefix('WITH ')}"
+
+
+WITHDRAW_FAULTY_LANDINGS_SQL = _without_june(MONTHLY_CATEGORY_SALES_SQL)
+
+ERASE_CUSTOMERS_SQL = f"""WITH {CUSTOMER_HISTORY_CTE}
+SELECT * EXCLUDE ({STAMP}) FROM ch
+WHERE c_customer_sk NOT IN (SELECT c_customer_sk FROM ch WHERE is_active AND c_email_address IS NULL)"""
+
+COMPACT_RAW_LEDGERS_SQL = "SELECT * FROM store_sales"

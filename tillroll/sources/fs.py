@@ -1,8 +1,6 @@
 """Hadoop FileSystem helpers, so paths work on any Hadoop-compatible store.
 
-Only directory creation, listing and rename are offered: the table layer
-never deletes data.  Superseded files are moved into a hidden folder of the
-table's layer, where an operator's retention job can expire them.
+Callers of :func:`delete` pass only folders that they wrote in the same run.
 """
 
 from __future__ import annotations
@@ -39,40 +37,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst`` (parent folders created); raise when the store refuses."""
-    s, fs = _path(spark, src)
-    d, _ = _path(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
+def partition_dirs(spark: SparkSession, path: str) -> list[str]:
+    """The partitions under ``path`` as ``col=value``, or ``a=1/b=2`` where they are nested."""
+    found = []
+    for d in list_dirs(spark, path):
+        if "=" in d:
+            found += [f"{d}/{inner}" for inner in partition_dirs(spark, f"{path}/{d}")] or [d]
+    return found
 
 
-def partition_files(spark: SparkSession, path: str, names=None) -> dict[str, tuple[int, int]]:
-    """Data files and bytes under each visible partition directory of ``path``.
-
-    A metadata-only listing (no file is opened), keyed by directory name,
-    e.g. ``{"ss_sold_date_sk=2459581": (3, 1048576)}``.  ``names`` limits the
-    listing to those partition directories.
-    """
+def files_in(spark: SparkSession, path: str, deep: bool = False) -> tuple[int, int]:
+    """Number and bytes of the data files in a folder, with those of its sub-folders if ``deep``."""
     p, fs = _path(spark, path)
-    out = {}
     if not fs.exists(p):
-        return out
-    if names is not None:
-        jvm = spark.sparkContext._jvm
-        dirs = [jvm.org.apache.hadoop.fs.Path(p, n) for n in names]
-        dirs = [d for d in dirs if fs.exists(d)]
-    else:
-        dirs = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
-    for d in dirs:
-        name = d.getName()
-        if name.startswith(("_", ".")) or "=" not in name:
-            continue
-        files = [f for f in fs.listStatus(d)
-                 if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
-        out[name] = (len(files), sum(int(f.getLen()) for f in files))
-    return out
+        return 0, 0
+    listed, count, size = fs.listFiles(p, deep), 0, 0
+    while listed.hasNext():
+        status = listed.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            count, size = count + 1, size + int(status.getLen())
+    return count, size
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

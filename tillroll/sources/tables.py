@@ -1,15 +1,14 @@
 """Parquet tables in layered namespaces of the session catalog.
 
-A warehouse has three layers (raw, clean, marts), each a catalog namespace
-whose tables are external Parquet directories under ``<root>/<layer>/``.
-The directory is the source of truth, so a table whose catalog entry was
-dropped is re-registered from its path.
-
-Replacing data never overwrites a directory that is being read: new contents
-are written to ``<root>/<layer>/_staging/...`` first, then moved into place,
-and what they replace is moved to ``<root>/<layer>/_superseded/...``.  For a
-partitioned table only the touched partition directories are swapped.  Both
-folders are hidden from Parquet readers (leading underscore).
+A warehouse has three layers (raw, clean, marts), each a catalog namespace of external
+Parquet tables. A table's first load lies in ``<root>/<layer>/<table>/``. Data is never
+replaced in place: new contents are written to a folder of their own,
+``<root>/<layer>/_versions/<table>/<run>/``, and then the catalog's table, or each touched
+partition, is pointed there. Whoever reads in between finds the old files or the new ones.
+
+The files are the source of truth. The newest finished copy of a partition is the live one,
+so a table that the catalog lost, or whose switch was cut off, is pointed at its newest
+copies when it is next attached.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ from tillroll.session import run_id
 from tillroll.sources import fs
 
 LAYERS = ("raw", "clean", "marts")
+# Table property that holds the newest version the catalog was pointed at.
+VERSION = "tillroll.version"
 
 
 @dataclass
@@ -35,7 +38,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
-    run: str = field(default_factory=run_id)
+    # Folders that this object wrote: the only ones whose replaced copies it removes.
+    written: set[str] = field(default_factory=set)
 
     def db(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -46,12 +50,6 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def staging(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/_staging/{table}/{run_id()}"
-
-    def superseded(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/_superseded/{table}/{run_id()}"
-
     def ensure_namespaces(self) -> None:
         """Create the three layer namespaces if they are missing."""
         for layer in LAYERS:
@@ -71,38 +69,99 @@ def scan_table(spark: SparkSession, name_or_path: str, schema: StructType | None
     return spark.table(name_or_path)
 
 
+# --- versions ------------------------------------------------------------------------------
+
+def versions_path(path: str) -> str:
+    """The folder of the later versions of the table whose first load is at ``path``."""
+    parent, _, table = path.rstrip("/").rpartition("/")
+    return f"{parent}/_versions/{table}"
+
+
+def copies(spark: SparkSession, path: str) -> list[str]:
+    """The finished copies of a table's contents, whole or in part, oldest first."""
+    later = versions_path(path)
+    folders = [path, *[f"{later}/{v}" for v in fs.list_dirs(spark, later)]]
+    return [f for f in folders if fs.exists(spark, f"{f}/_SUCCESS")]
+
+
+def live_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each partition (``col=value``), or of the whole table under the name ``""``."""
+    live = {}
+    for copy in copies(spark, path):
+        live.update({d: f"{copy}/{d}" for d in fs.partition_dirs(spark, copy)} or ({} if any(live) else {"": copy}))
+    return live
+
+
+def partition_files(spark: SparkSession, path: str, names: Iterable[str] | None = None) -> dict[str, tuple[int, int]]:
+    """Data files and bytes in each live partition, from a listing; ``names`` limits it."""
+    live = live_folders(spark, path)
+    sizes = {d: fs.files_in(spark, live[d]) for d in (live if names is None else names) if d in live}
+    return {d: files for d, files in sizes.items() if files[0]}
+
+
 def table_present(spark: SparkSession, path: str) -> bool:
-    """Whether a table's directory exists (the directory, not the catalog, decides)."""
-    return fs.exists(spark, path)
+    """Whether a table was ever loaded (its files, not the catalog, decide)."""
+    return bool(copies(spark, path))
+
 
+def _spec(directory: str) -> str:
+    """``col=value/...`` as a partition specification."""
+    pairs = [part.split("=", 1) for part in directory.split("/")]
+    values = [(c, "null" if v == "__HIVE_DEFAULT_PARTITION__" else f"'{unquote(v)}'") for c, v in pairs]
+    return "PARTITION (" + ", ".join(f"`{c}` = {v}" for c, v in values) + ")"
 
-def is_partitioned_dir(spark: SparkSession, path: str) -> bool:
-    """Whether a table directory is split into ``col=value`` sub-directories."""
-    return any("=" in d for d in fs.list_dirs(spark, path))
+
+def _point(spark: SparkSession, name: str, copy: str) -> None:
+    """Make the catalog read what ``copy`` holds from there."""
+    if not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{copy}'")
+        return
+    known = {unquote(r[0]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    held = fs.partition_dirs(spark, copy)
+    new = [f"{_spec(d)} LOCATION '{copy}/{d}'" for d in held if unquote(d) not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+    moved = [f"ALTER TABLE {name} {_spec(d)} SET LOCATION '{copy}/{d}'" for d in held if unquote(d) in known]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(spark.sql, moved))
 
 
 def reattach_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None,
-                   partition_by: Sequence[str] = (), recover: bool = False) -> DataFrame | None:
-    """Register ``path`` as ``name`` if the catalog lost it; a no-op on a healthy table.
+                   partition_by: Sequence[str] = ()) -> DataFrame | None:
+    """The table ``name``, registered if the catalog lost it and pointed at its newest copies.
 
-    A newly registered partitioned table has its partitions recovered from
-    the directory names (``recover=True`` forces that).  Returns None when
-    there are no files at ``path``.
+    Finishes what a stopped run left; a no-op on a healthy table. Returns None when the
+    table was never loaded.
     """
-    if not table_present(spark, path):
+    found = copies(spark, path)
+    if not found:
         return None
-    db = name.split(".")[0]
     if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        cols = f"({_ddl(schema)}) " if schema is not None else ""
-        parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by and schema is not None else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols}USING parquet {parts}LOCATION '{path}'")
-        recover = True
-    if recover and (partition_by or is_partitioned_dir(spark, path)):
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+        if schema is None:
+            filled = next(f for f in reversed(found) if fs.files_in(spark, f, deep=True)[0])
+            schema = spark.read.parquet(filled).schema
+            partition_by = [p.split("=")[0] for p in next(iter(fs.partition_dirs(spark, filled)), "").split("/") if p]
+        parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet {parts}LOCATION '{path}'")
+        done = ""
+    else:
+        done = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(VERSION, "")
+    # The first load has the shortest path, and runs are named by their time.
+    newer = [f for f in found if (len(f), f) > (len(done), done)]
+    for copy in newer:
+        if copy == path and fs.partition_dirs(spark, path):
+            spark.catalog.recoverPartitions(name)
+        else:
+            _point(spark, name, copy)
+    if newer:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION}' = '{newer[-1]}')")
+        spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+# --- writing -------------------------------------------------------------------------------
+
 def write_sized(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int | None = None,
                 mode: str = "errorifexists", sized: bool = True) -> None:
     """Write Parquet so each partition gets few, well-sized files.
@@ -121,120 +180,105 @@ def write_sized(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows
     w.save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], rows_per_file: int | None = None) -> None:
-    """Write a new table split into one directory per value of ``by``."""
-    write_sized(df, path, by, rows_per_file)
+def create_table(wh: Warehouse, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (),
+                 rows_per_file: int | None = None, sized: bool = True) -> DataFrame:
+    """First load: write ``df`` and register it as an external table."""
+    path = wh.path(layer, table)
+    # A first load that was cut off leaves a folder without a finished copy; it is left alone.
+    folder = f"{versions_path(path)}/{run_id()}" if fs.exists(wh.spark, path) else path
+    wh.written.add(folder)
+    write_sized(df, folder, partition_by, rows_per_file, sized=sized)
+    return reattach_table(wh.spark, wh.name(layer, table), path, df.schema, partition_by)
 
 
-def create_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
-                 rows_per_file: int | None = None) -> DataFrame:
-    """First load: write ``df`` to ``path`` and register it as external table ``name``."""
-    write_sized(df, path, partition_by, rows_per_file)
-    return reattach_table(df.sparkSession, name, path, df.schema, partition_by)
-
-
-def append_batch(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Create the table on its first batch, append afterwards; old files never change."""
-    spark = df.sparkSession
-    if not table_present(spark, path):
-        return create_table(df, name, path)
-    reattach_table(spark, name, path, df.schema)
-    df.write.mode("append").format("parquet").save(path)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def swap(wh: Warehouse, layer: str, table: str, moves: list[tuple[str, str]], watermark=None) -> None:
-    """Make all of ``moves`` (from, to) and commit the table's ``watermark``, also across a stop.
-
-    The moves are written down first; :func:`finish_swaps` makes those that a
-    stopped run left.
-    """
-    stamp = watermark.isoformat() if watermark else None
-    fs.write_text(wh.spark, f"{_swap_dir(wh, layer, table)}/{run_id()}.json", json.dumps({"moves": moves, "watermark": stamp}))
-    finish_swaps(wh, layer, table, recover=False)
-
-
-def finish_swaps(wh: Warehouse, layer: str, table: str, recover: bool = True) -> None:
-    """Complete the table's written-down swaps, oldest first; a move whose target exists was made."""
-    folder = _swap_dir(wh, layer, table)
-    for name in fs.list_files(wh.spark, folder):
-        todo = json.loads(fs.read_text(wh.spark, f"{folder}/{name}"))
-        for old, new in todo["moves"]:
-            if fs.exists(wh.spark, old) and not fs.exists(wh.spark, new):
-                fs.rename(wh.spark, old, new)
-        if todo["watermark"]:
-            commit_watermark(wh, layer, table, todo["watermark"])
-        if recover and wh.spark.catalog.tableExists(wh.name(layer, table)):
-            if any("=" in new.rpartition("/")[2] for _, new in todo["moves"]):
-                wh.spark.catalog.recoverPartitions(wh.name(layer, table))
-            wh.spark.catalog.refreshTable(wh.name(layer, table))
-        fs.rename(wh.spark, f"{folder}/{name}", f"{folder}/done/{name}")
-
-
-def _swap_dir(wh: Warehouse, layer: str, table: str) -> str:
-    return f"{wh.root.rstrip('/')}/{layer}/_swaps/{table}"
+def append_batch(wh: Warehouse, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create the table on its first batch, append few well-sized files afterwards; old files never change."""
+    current = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
+    if current is None:
+        return create_table(wh, df, layer, table, partition_by)
+    df.select(*current.columns).hint("rebalance", *partition_by).write.insertInto(wh.name(layer, table))
+    return wh.spark.table(wh.name(layer, table))
 
 
 def replace_table(wh: Warehouse, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (),
-                  rows_per_file: int | None = None, watermark=None, sized: bool = True) -> DataFrame:
+                  rows_per_file: int | None = None, sized: bool = True) -> DataFrame:
     """Replace a whole table, safely even when ``df`` reads the table itself.
 
-    ``df`` is written completely to a staging folder first; only then is the
-    old directory moved aside and the new one moved in, and the catalog entry
-    re-created (dropping an external table's entry keeps its files).
     ``sized=False`` writes the rows in the tasks and order they come in.
     """
-    spark = wh.spark
-    name, path = wh.name(layer, table), wh.path(layer, table)
-    stage = wh.staging(layer, table)
-    write_sized(df, stage, partition_by, rows_per_file, sized=sized)
-    aside = [(path, wh.superseded(layer, table))] if table_present(spark, path) else []
-    swap(wh, layer, table, [*aside, (stage, path)], watermark)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return reattach_table(spark, name, path, df.schema, partition_by)
-
-
-def partition_dir(col: str, value) -> str:
-    """Directory name of one value of an integer or plain-text partition column."""
-    return f"{col}={value}"
+    path = wh.path(layer, table)
+    if not table_present(wh.spark, path):
+        return create_table(wh, df, layer, table, partition_by, rows_per_file, sized)
+    return _replace(wh, df, layer, table, partition_by, [d for d in live_folders(wh.spark, path) if d], rows_per_file, sized)
 
 
 def replace_partitions(wh: Warehouse, df: DataFrame, layer: str, table: str, col: str,
                        touched: Iterable, rows_per_file: int | None = None, sized: bool = True) -> DataFrame:
-    """Swap the given partitions of ``col`` for the rows of ``df``.
+    """Replace the given partitions of ``col`` by the rows of ``df``.
 
     ``df`` must hold the complete new contents of every touched partition and
-    nothing else.  A touched partition with no rows in ``df`` leaves the table
-    (its directory is moved aside), so a sale moved to another date does not
-    linger in its old partition.  Untouched partitions keep their files.
+    nothing else.  A touched partition without rows in ``df`` is empty afterwards,
+    so a sale moved to another date does not linger in its old partition.
+    Untouched partitions keep their files.
     """
-    spark = wh.spark
-    name, path = wh.name(layer, table), wh.path(layer, table)
-    touched = sorted(set(touched))
-    stage = wh.staging(layer, table)
-    write_sized(df, stage, [col], rows_per_file, sized=sized)
-    aside = wh.superseded(layer, table)
-    staged = set(fs.list_dirs(spark, stage))
-    moves = []
-    for d in (partition_dir(col, v) for v in touched):
-        if fs.exists(spark, f"{path}/{d}"):
-            moves.append((f"{path}/{d}", f"{aside}/{d}"))
-        if d in staged:
-            moves.append((f"{stage}/{d}", f"{path}/{d}"))
-    swap(wh, layer, table, moves)
-    gone = [v for v in touched if partition_dir(col, v) not in staged]
-    if not spark.catalog.tableExists(name):
-        return reattach_table(spark, name, path, df.schema, [col])
-    spec = " ".join(f"PARTITION ({col} = {v!r})" for v in touched if partition_dir(col, v) in staged)
-    if spec:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec}")
-    if gone:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION ({col} = {v!r})" for v in gone))
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return _replace(wh, df, layer, table, [col], [f"{col}={v}" for v in sorted(set(touched))], rows_per_file, sized)
+
+
+def _replace(wh: Warehouse, df: DataFrame, layer: str, table: str, partition_by: Sequence[str], touched: Iterable[str],
+             rows_per_file: int | None, sized: bool) -> DataFrame:
+    path = wh.path(layer, table)
+    folder = f"{versions_path(path)}/{run_id()}"
+    wh.written.add(folder)
+    # An empty folder is the new copy of a partition that loses all its rows.
+    for d in touched:
+        fs.mkdirs(wh.spark, f"{folder}/{d}")
+    write_sized(df, folder, partition_by, rows_per_file, "append", sized)
+    return reattach_table(wh.spark, wh.name(layer, table), path)
 
 
+# --- replaced copies -----------------------------------------------------------------------
+
+def expire_replaced(wh: Warehouse, layer: str, table: str, older_than: dt.timedelta = dt.timedelta(days=7)) -> dict[str, int]:
+    """Remove copies of a table that were replaced at least ``older_than`` ago, and runs cut off as long ago.
+
+    Only what ``wh`` itself wrote is removed. Copies that other runs wrote are counted in
+    ``remaining_bytes``, and :func:`replaced_copies` lists them for the retention rules of the storage.
+    Returns removed_bytes and remaining_bytes.
+    """
+    removed = remaining = 0
+    limit = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - older_than
+    for folder, (size, since) in replaced_copies(wh, layer, table).items():
+        if since <= limit and any(folder == w or folder.startswith(f"{w}/") for w in wh.written):
+            fs.delete(wh.spark, folder)
+            removed += size
+        else:
+            remaining += size
+    return {"removed_bytes": removed, "remaining_bytes": remaining}
+
+
+def replaced_copies(wh: Warehouse, layer: str, table: str) -> dict[str, tuple[int, dt.datetime]]:
+    """Folders that the table no longer reads: bytes, and since when."""
+    spark, path = wh.spark, wh.path(layer, table)
+    found, current, replaced = copies(spark, path), {}, {}
+    for copy in found:
+        for d in fs.partition_dirs(spark, copy) or [""]:
+            if d in current:
+                replaced[current[d]] = _time_of(copy)
+            current[d] = f"{copy}/{d}" if d else copy
+    later = versions_path(path)
+    for version in fs.list_dirs(spark, later):
+        if f"{later}/{version}" not in found:
+            replaced[f"{later}/{version}"] = _time_of(version)
+    sizes = {f: fs.files_in(spark, f, deep=True)[1] for f in replaced}
+    return {f: (sizes[f], at) for f, at in replaced.items() if sizes[f]}
+
+
+def _time_of(version: str) -> dt.datetime:
+    return dt.datetime.strptime(version.rpartition("/")[2].partition("-")[0], "%Y%m%dT%H%M%S%f")
+
+
+# --- watermarks ----------------------------------------------------------------------------
+
 def _watermark_dir(wh: Warehouse, layer: str, table: str) -> str:
     return f"{wh.root.rstrip('/')}/{layer}/_watermarks/{table}"
 

@@ -26,12 +26,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.rules import is_valid_sale, reject_reason
 from tillroll.operators.clean import STAMP, clean_fact, ts_literal
 from tillroll.operators.history import build_history, delivery_rows
+from tillroll.operators.incremental import FLOOR_TS
 from tillroll.plans import jobs
 from tillroll.sources.ledgers import DIMENSION_KEYS
 from tillroll.sources.tables import (
     Warehouse,
+    commit_watermark,
     create_table,
-    reattach_table,
+    live_folders,
+    read_watermark,
     replace_partitions,
     replace_table,
     table_present,
@@ -41,11 +44,29 @@ REJECT_COLUMNS = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_
                   "ss_sales_price", STAMP]
 
 
-def read_ledger_stream(wh: Warehouse, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The raw ledger ``name`` as a stream of newly landed files."""
-    schema = reattach_table(wh.spark, wh.name("raw", name), wh.path("raw", name)).schema
+def read_ledger_stream(wh: Warehouse, name: str, stream: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Rows of the raw ledger ``name`` that ``stream`` has not read yet, as a stream of its files.
+
+    Spark remembers which files a stream has read. Files that maintenance rewrote are new
+    to it, so their rows up to the stream's position are passed over.
+    """
+    schema = jobs.raw_table(wh, name).schema
+    base = f"{wh.root.rstrip('/')}/raw/"
+    folders = [f.removeprefix(base) for f in live_folders(wh.spark, wh.path("raw", name)).values()]
+    position = read_watermark(wh, "raw", f"{name}/{stream}")
+    if position is None:
+        # Known from its start, so that maintenance leaves alone what it has yet to read.
+        position = FLOOR_TS
+        commit_watermark(wh, "raw", f"{name}/{stream}", position)
     return (wh.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(wh.path("raw", name)))
+            .option("recursiveFileLookup", True).parquet(f"{base}{{{','.join(folders)}}}")
+            .filter(~F.contains(F.col("_metadata.file_path"), F.lit("/_versions/")) | (F.col(STAMP) > ts_literal(position))))
+
+
+def _with_position(wh: Warehouse, name: str, stream: str, newest: dt.datetime, query: StreamingQuery) -> StreamingQuery:
+    """``query``, whose position moves to ``newest`` once it has caught up."""
+    query.caught_up = lambda: commit_watermark(wh, "raw", f"{name}/{stream}", newest)
+    return query
 
 
 def checkpoint_dir(wh: Warehouse, stream: str) -> str:
@@ -57,16 +78,19 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    query.caught_up()
 
 
 def start_rejected_sales(wh: Warehouse, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Append every rejected sales row, with its first broken rule, to the quarantine table."""
-    src = read_ledger_stream(wh, "store_sales", max_files_per_trigger)
+    newest = jobs.landed_watermark(wh, "store_sales")
+    src = read_ledger_stream(wh, "store_sales", "rejected_sales", max_files_per_trigger)
     rejects = src.filter(~is_valid_sale()).select(*REJECT_COLUMNS, reject_reason().alias("reject_reason"))
-    return (rejects.writeStream.format("parquet").outputMode("append")
-            .option("path", wh.path("clean", "stream_sales_rejects"))
-            .option("checkpointLocation", checkpoint_dir(wh, "rejected_sales"))
-            .trigger(availableNow=True).start())
+    query = (rejects.writeStream.format("parquet").outputMode("append")
+             .option("path", wh.path("clean", "stream_sales_rejects"))
+             .option("checkpointLocation", checkpoint_dir(wh, "rejected_sales"))
+             .trigger(availableNow=True).start())
+    return _with_position(wh, "store_sales", "rejected_sales", newest, query)
 
 
 def _upsert_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: int, then=None) -> None:
@@ -89,21 +113,21 @@ def start_sales_to_fact(wh: Warehouse, max_files_per_trigger: int = 1, then=None
     Rejected rows of the batch are written to the quarantine under their
     batch id, so re-running a batch replaces rather than repeats them.
     """
-    src = read_ledger_stream(wh, "store_sales", max_files_per_trigger)
+    newest = jobs.landed_watermark(wh, "store_sales")
+    src = read_ledger_stream(wh, "store_sales", "sales_to_fact", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rej = batch.filter(~is_valid_sale()).select(*REJECT_COLUMNS, reject_reason().alias("reject_reason"),
                                                     F.lit(batch_id).cast("bigint").alias("batch_id"))
-        path = wh.path("clean", "stream_fact_rejects")
-        if not table_present(wh.spark, path):
-            create_table(rej, wh.name("clean", "stream_fact_rejects"), path, ["batch_id"])
+        if not table_present(wh.spark, wh.path("clean", "stream_fact_rejects")):
+            create_table(wh, rej, "clean", "stream_fact_rejects", ["batch_id"])
         else:
-            reattach_table(wh.spark, wh.name("clean", "stream_fact_rejects"), path)
             replace_partitions(wh, rej, "clean", "stream_fact_rejects", "batch_id", [batch_id])
         _upsert_sales_batch(wh, batch, batch_id, then)
 
-    return (src.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir(wh, "sales_to_fact"))
-            .trigger(availableNow=True).start())
+    query = (src.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir(wh, "sales_to_fact"))
+             .trigger(availableNow=True).start())
+    return _with_position(wh, "store_sales", "sales_to_fact", newest, query)
 
 
 def start_monthly_category_sales(wh: Warehouse, max_files_per_trigger: int = 1) -> StreamingQuery:
@@ -115,31 +139,30 @@ def start_monthly_category_sales(wh: Warehouse, max_files_per_trigger: int = 1)
 def start_customer_history(wh: Warehouse, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Merge each micro-batch of the customer ledger into the type-2 customer history."""
     name, key = "customer_dim", DIMENSION_KEYS["customer_dim"]
-    src = read_ledger_stream(wh, name, max_files_per_trigger)
-    staged_path = wh.path("clean", "stream_customer_rows")
+    newest = jobs.landed_watermark(wh, name)
+    src = read_ledger_stream(wh, name, "customer_history", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if not table_present(wh.spark, staged_path):
-            create_table(rows, wh.name("clean", "stream_customer_rows"), staged_path, ["batch_id"])
+        if not table_present(wh.spark, wh.path("clean", "stream_customer_rows")):
+            create_table(wh, rows, "clean", "stream_customer_rows", ["batch_id"])
         else:
-            reattach_table(wh.spark, wh.name("clean", "stream_customer_rows"), staged_path)
             replace_partitions(wh, rows, "clean", "stream_customer_rows", "batch_id", [batch_id])
         staged = wh.spark.table(wh.name("clean", "stream_customer_rows")).drop("batch_id")
         keys = (batch.select(F.col(key).cast("int").alias(key)).filter(F.col(key).isNotNull())
                                   .distinct())
         touched = staged.join(keys, staged[key].cast("int") == keys[key], "left_semi")
         versions = build_history(delivery_rows(touched, key), key)
-        hist_path = wh.path("clean", name)
         hist = jobs.history_table(wh, name)
         if hist is None:
-            create_table(versions, wh.name("clean", name), hist_path)
+            create_table(wh, versions, "clean", name)
             return
         kept = hist.join(keys, key, "left_anti")
         replace_table(wh, kept.unionByName(versions.select(*hist.columns)), "clean", name)
 
-    return (src.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir(wh, "customer_history"))
-            .trigger(availableNow=True).start())
+    query = (src.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir(wh, "customer_history"))
+             .trigger(availableNow=True).start())
+    return _with_position(wh, name, "customer_history", newest, query)
 
 
 # --- queries over the given ledgers -------------------------------------------------------
