@@ -20,6 +20,7 @@ from tillroll.llm import (
     multi_index,
     near_duplicates,
     packing,
+    queries,
     token_files,
     toxicity,
 )
@@ -309,3 +310,15 @@ def test_languages_are_told_apart(session, odd, empty):
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(odd, model).collect()}
     assert found[40] == found[41] == found[43] == "und"
     assert {r["lang_pred"] for r in language.identify_language(odd, language.train(empty)).collect()} == {"und"}
+
+
+def test_registered_mix_and_packing_have_their_columns_and_repeat_exactly(session, small):
+    assert queries.source_mix(session, small).columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    rows = session.createDataFrame([(i % 90, f"word {i % 90} " * (i % 90), "en", "s") for i in range(200)],
+                                   "doc_id long, text string, lang string, source string")
+    packed = lambda: sorted(map(tuple, packing.pack_documents(rows.repartition(5)).collect()))
+    packing.GROUP_PIECES, whole = 40, packing.GROUP_PIECES
+    try:
+        assert packed() == packed() and len(packed()) == 200
+    finally:
+        packing.GROUP_PIECES = whole

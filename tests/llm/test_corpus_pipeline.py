@@ -23,7 +23,26 @@ def test_documents_with_null_or_repeated_ids_are_kept(spark, tmp_path):
     assert sorted(docs.columns) == ["doc_id", "lang", "source", "text"]
 
 
+def test_only_wanted_languages_stay(spark):
+    """Invented words of two languages."""
+    words = {"en": "the house and that river was with this many", "de": "das haus und der fluss war nicht mit diesem viele"}
+    rows = [(i, " ".join(words[lang].split()[j] for j in (i % 7, i % 5, i % 3, i % 8, i % 2)) + f" {words[lang]}", lang, "s", i)
+            for i in range(60) for lang in words]
+    rows += [(900, "42 !", "en", "s", 0), (901, None, "de", "s", 0)]
+    docs = spark.createDataFrame(rows, DOCS + ", given_id int")
+    kept = corpus_pipeline.keep_languages(spark, docs, "", ["de"]).collect()
+    assert len(kept) == 60 and {r["lang"] for r in kept} == {"de"} and kept[0]["given_id"] is not None
+
+
 def test_documents_are_kept_where_no_language_is_known(spark):
     rows = [(1, "some words", None, "s"), (2, "日本", None, "s"), (3, "42 !", None, "s"), (4, None, None, "s")]
-    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_an_empty_table_passes_all_stages(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([], DOCS)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.count() == 0

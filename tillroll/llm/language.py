@@ -9,7 +9,7 @@ one to three bytes of the letters of the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -150,6 +150,21 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def keep_languages(docs: DataFrame, model: LanguageModel, languages: Collection[str]) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages``, in the pass that identifies them.
+
+    Null texts and texts without a letter go. If the model has learned no language, all others stay.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            found = model.predict(texts)[0] if model.families else None
+            keep = [has_letter(t) for t in texts] if found is None else [lang in languages for lang in found]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def training_rows(docs: DataFrame, held_out: int = 2, folds: int = 4) -> DataFrame:
     """The rows to learn from: all but one fold of the doc_ids."""
     return docs.where(fold(F.col("doc_id"), folds) != held_out)

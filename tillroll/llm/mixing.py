@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPO
 
     ``docs`` has doc_id, text and source; other columns are ignored. ``weigh``
     adds the column weight to a table of source_key and source_size. Returns
-    doc_id, source, size, source_size, target and taken, one row per row of
+    doc_id, size, source_size, target, taken and source, one row per row of
     ``docs``. Null or empty texts have size 0 and are taken 0 times; the null
     source is a source of its own; repeated rows are mixed one by one; an empty
     table gives an empty result. The result depends on the rows alone.
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPO
             .withColumn("budget", budget).withColumn("whole", whole)
             .withColumn("taken", F.col("whole") * F.col("size")
                         + F.greatest(F.lit(0), F.least("size", rest - F.col("start") - F.col("inside"))))
-            .select("doc_id", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "source"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:

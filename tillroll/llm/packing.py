@@ -80,11 +80,12 @@ def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, co
     pieces = (docs.select(F.col("doc_id").cast("long"), size.alias("n"))
               .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(longest))))
               .select("doc_id", "start", F.least(F.lit(longest), F.col("n") - F.col("start")).alias("size")))
-    pieces = saved(pieces, "pieces")
-    groups = math.ceil(pieces.count() / GROUP_PIECES) or 1
-    # Many equal rows, too, are spread over the groups: their order in a written file is fixed.
-    spread = F.xxhash64("doc_id", "start", F.input_file_name(), F.monotonically_increasing_id())
-    pieces = pieces.withColumn("group", F.pmod(spread, F.lit(groups)).cast("int"))
+    # Equal pieces are counted and numbered, so that many of them are spread over the groups, alike in every run.
+    pieces = saved(pieces.groupBy("doc_id", "start", "size").agg(F.count(F.lit(1)).alias("copies")), "pieces")
+    groups = math.ceil((pieces.agg(F.sum("copies")).first()[0] or 0) / GROUP_PIECES) or 1
+    pieces = pieces.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    spread = F.xxhash64("doc_id", "start", "size", "copy")
+    pieces = pieces.select("doc_id", "start", "size", F.pmod(spread, F.lit(groups)).cast("int").alias("group"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["size", "doc_id", "start"], ascending=[False, True, True])

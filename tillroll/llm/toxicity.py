@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillroll.llm.common import fold, saved
 
@@ -82,15 +83,15 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON) -> dict[str, float]:
     return {r["word"]: r["odds"] for r in best.collect()}
 
 
-def with_features(docs: DataFrame, lexicon: dict[str, float], keep: str = "doc_id") -> DataFrame:
-    """``keep`` and the vector ``features`` of every row's text; null counts as empty."""
+def with_features(docs: DataFrame, lexicon: dict[str, float], keep: str) -> DataFrame:
+    """The column ``keep`` and the vector ``features`` of every row's text; null counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(t or "", lexicon) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], [keep, "x"])
 
-    return (docs.select(F.col(keep).cast("long"), "text").mapInArrow(run, f"{keep} long, x array<double>")
-            .select(keep, array_to_vector("x").alias("features")))
+    schema = StructType([docs.schema[keep], StructField("x", ArrayType(DoubleType()))])
+    return docs.select(keep, "text").mapInArrow(run, schema).select(keep, array_to_vector("x").alias("features"))
 
 
 @dataclass(frozen=True)
@@ -134,15 +135,25 @@ def _margin(df: DataFrame) -> DataFrame:
     return df.withColumn("margin", vector_to_array("rawPrediction")[1])
 
 
+def _scored(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
+    """``keep`` and the score of every row."""
+    rows = with_features(docs, model.lexicon, keep)
+    if model.trees is None:
+        return rows.select(keep, F.lit(model.base).alias("score"))
+    scored = model.calibration.transform(_margin(model.trees.transform(rows)).select(keep, "margin"))
+    return scored.select(keep, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, score, predicted) of every row of ``docs`` by its whole text.
 
     Null texts are scored as empty ones. Only doc_id and text are read.
     """
-    rows = with_features(docs, model.lexicon)
-    if model.trees is None:
-        scored = rows.withColumn("score", F.lit(model.base))
-    else:
-        scored = (model.calibration.transform(_margin(model.trees.transform(rows)).select("doc_id", "margin"))
-                  .withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction"))))
+    scored = _scored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model, "doc_id")
     return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, in the pass that scores them."""
+    scored = _scored(docs.select(F.struct("*").alias("row"), "text"), model, "row")
+    return scored.where(F.col("score") < threshold).select("row.*")
