@@ -4,20 +4,22 @@ Each stage takes (spark, docs, sf_dir) and returns documents again, the last one
 sequences. Its result is written before the next stage reads it, so a lost executor
 or a failed stage costs only that stage.
 
-Rows are told apart by a number of their own, since a doc_id can be null or repeated.
-The first stage adds it and the source mix, which repeats rows, takes it away.
+The first two stages filter in the pass that scores the texts, so no text is moved to be dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, mixing, near_duplicates, packing, toxicity
 from tillroll.llm.common import read_table, saved, share_library
 
-
-ROW = "corpus_row"
+ROW = "_corpus_row"
+# Languages that the sequences are for; documents in any other one go.
+LANGUAGES = ("de", "en", "es", "fr")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -25,52 +27,40 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with the row's number in place of its doc_id, for operators that tell documents apart by it."""
-    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
-
-
-def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is among the doc_ids of ``rows``."""
-    return docs.join(saved(rows.select(F.col("doc_id").alias(ROW)), "kept"), ROW, "left_semi").select(docs.columns)
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] = LANGUAGES) -> DataFrame:
+    """Drop documents that are in none of ``languages``, and those without a text or without a letter.
 
-
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without a text or without a letter."""
+    Where no document names its language, there is none to learn from, and all with a letter stay.
+    """
     share_library(spark)
-    docs = _numbered(docs)
-    model = language.train(docs)
-    if not model.families:
-        # Without a language to learn from, every text would count as unrecognisable.
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(_by_row(docs), model)
-    return _keep(docs, found.where("lang_pred != 'und'"))
+    return language.keep_languages(docs, language.train(docs), languages)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are toxic with a probability of at least 0.7."""
+    """Drop documents that are toxic with a probability of at least 0.7. Null texts count as empty."""
     share_library(spark)
-    docs = _numbered(docs)
-    scores = toxicity.score_toxicity(_by_row(docs), toxicity.train(docs, read_table(spark, sf_dir, "labels")))
-    return _keep(docs, scores.where("predicted = 0"))
+    return toxicity.drop_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each class of near-duplicates."""
+    """Keep the document of smallest doc_id of each class of near-duplicates. Null texts count as empty, and one of them stays."""
     share_library(spark)
     docs = _numbered(docs)
-    classes = near_duplicates.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "class_id")
+    # Rows are told apart by their numbers, since a doc_id can be null or repeated.
+    classes = near_duplicates.near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    first = docs.select("doc_id", ROW).join(classes, ROW).groupBy("class_id").agg(F.min_by(ROW, order).alias("doc_id"))
-    return _keep(docs, first)
+    first = (docs.select("doc_id", ROW).join(classes.select(F.col("doc_id").alias(ROW), "class_id"), ROW)
+             .groupBy("class_id").agg(F.min_by(ROW, order).alias(ROW)))
+    # The kept numbers grow with the documents, so they are never broadcast.
+    return docs.join(saved(first.select(ROW), "kept").hint("merge"), ROW, "left_semi").select([c for c in docs.columns if c != ROW])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
+    """Repeat or leave out documents until the sources have their target weights. Documents without a word go."""
     docs = _numbered(docs)
-    given = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id")
-    mixed = mixing.repeat_documents(given, mixing.mix_sources(given))
-    return mixed.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+    mix = mixing.mix_sources(docs.select(F.col(ROW).alias("doc_id"), "text", "source"))
+    whole = docs.select(F.col(ROW).alias("doc_id"), F.struct([c for c in docs.columns if c != ROW]).alias("row"))
+    return mixing.repeat_documents(whole, mix).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language ID", keep_identified_languages),
+    ("language ID", keep_languages),
     ("toxicity", drop_toxic),
     ("near-duplicates", keep_one_of_each_class),
     ("source mix", mix_to_weights),
