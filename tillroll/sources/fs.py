@@ -39,11 +39,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def partition_dirs(spark: SparkSession, path: str) -> list[str]:
     """The partitions under ``path`` as ``col=value``, or ``a=1/b=2`` where they are nested."""
-    found = []
-    for d in list_dirs(spark, path):
-        if "=" in d:
-            found += [f"{d}/{inner}" for inner in partition_dirs(spark, f"{path}/{d}")] or [d]
-    return found
+    found = [d for d in list_dirs(spark, path) if "=" in d]
+    # All partitions of a table are nested alike, so the first one tells whether to look further.
+    if not found or not partition_dirs(spark, f"{path}/{found[0]}"):
+        return found
+    return [f"{d}/{inner}" for d in found for inner in partition_dirs(spark, f"{path}/{d}")]
 
 
 def files_in(spark: SparkSession, path: str, deep: bool = False) -> tuple[int, int]:

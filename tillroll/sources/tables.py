@@ -229,10 +229,11 @@ def _replace(wh: Warehouse, df: DataFrame, layer: str, table: str, partition_by:
     path = wh.path(layer, table)
     folder = f"{versions_path(path)}/{run_id()}"
     wh.written.add(folder)
-    # An empty folder is the new copy of a partition that loses all its rows.
-    for d in touched:
+    write_sized(df, folder, partition_by, rows_per_file, sized=sized)
+    # An empty folder is the new copy of a partition that loses all its rows. A run that stops
+    # right here is run again, finds the rows still there, and replaces that partition then.
+    for d in set(touched).difference(fs.partition_dirs(wh.spark, folder)):
         fs.mkdirs(wh.spark, f"{folder}/{d}")
-    write_sized(df, folder, partition_by, rows_per_file, "append", sized)
     return reattach_table(wh.spark, wh.name(layer, table), path)
 
 
