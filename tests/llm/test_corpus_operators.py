@@ -177,6 +177,32 @@ def test_main_text_keeps_title_and_lead_beside_sections(session, outer):
     assert {r["text"] for r in got} == {"Title\nThe lead." + part * 2}
 
 
+@pytest.mark.parametrize("part, kept", [
+    ("<p class='advertisement'>Buy</p>", ""),
+    ("<p>One <span class=ad>buy <span>now</span> or</span>two</p>", "One two"),
+    ("<h2 class='related-articles'>More</h2><p>One</p>", "One"),
+    ("<p hidden>Secret</p><p hidden=''>Secret</p><p>One</p>", "One"),
+    ("<p class=ad>Buy<p>One", "One"),
+    ("<ul><li class=promo>Buy<li>One</ul>", "One"),
+    ("<div><p class=ad>Buy</div><p>One</p>", "One"),
+    ("<span class=ad><div>Buy</div></span><p>One</p>", "One"),
+    ("<p class='share-price'>It rose</p>", "It rose"),
+    ("<div class='social-share'>Tell all</div><div class='legal-notice'>Terms</div>", ""),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold</p>", "Let x=2 hold"),
+    ("<pre><span class='comment'># note</span> a = 1</pre>", "# note a = 1"),
+])
+def test_main_text_leaves_out_junk_of_any_element_and_nothing_else(part, kept):
+    blocks = html_text.text_blocks(f"<body><article><p>First.</p>{part}<p>Last.</p></article></body>")
+    assert html_text.main_text(blocks, None) == "\n".join(t for t in ("First.", kept, "Last.") if t)
+
+
+def test_words_with_marks_inside_are_encoded_like_others():
+    encoder = token_files.word_encoder(token_files.tokenizer_text())
+    for text in ("plain words, 12 of them", "a\x01b next", "\x01 \x01", "It's \ufffd e\u0301t\u00e9"):
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text.encode()])[0], encoder.dtype).tolist() == whole
+
+
 def test_packing_keeps_every_token(odd, empty):
     rows = packing.pack_documents(odd, (64, 256, 1024)).collect()
     sizes = Counter()

@@ -5,6 +5,9 @@ numbers generalised: the innermost one that holds most of the prose, widened to
 else belongs to the article, such as a title and a lead beside nested sections. Pages of one host share templates, so
 the path named most often on a host is where its articles are, and every page of
 the host is extracted again from there. A page without that path uses its own.
+
+Adverts, menus, notices and the like are told by tags, roles and names of any element
+from sections to phrases, and hidden elements go with them.
 """
 
 from __future__ import annotations
@@ -32,16 +35,24 @@ CONTAINERS = set("""article aside blockquote body center details dialog div fiel
 ARTICLES = {"article", "body", "center", "div", "main", "section", "td"}
 # Elements that never belong to an article.
 JUNK_TAGS = {"aside", "dialog", "footer", "form", "head", "menu", "nav"}
-# Words in class and id names, and roles, of menus, notices, adverts, comments and the like.
-JUNK_NAMES = set("""ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu modal nav
-    navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion
-    recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored
-    subscribe toolbar widget widgets""".split())
+# Elements without an end tag or text.
+EMPTY_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Words in class and id names, and roles, of menus, adverts, comments and the like, wherever they stand in a name.
+JUNK_NAMES = set("""ad ads adsense advert advertisement adverts breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter
+    pager pagination popup promo promoted recommended sidebar signup sponsored subscribe toolbar widget widgets""".split())
+# Words that mean the same only where they name the thing: social-share does, share-price is a price.
+JUNK_THINGS = set("""alert banner copyright dialog notice notices notification promotion related replies reply respond
+    search share sharing skip social sponsor""".split())
+# Words that say how a thing is built, not what it is.
+FORMS = set("""area article articles bar block body bottom box btn button buttons container content form group head header
+    heading icon icons info inner item items label left line link links list main media message module more networks outer
+    page panel post posts reading results right row section site stories story strip text this title tool tools top topics
+    us wrap wrapper""".split())
 
 MARKUP = re.compile(r"""
     <!--.*?(?:-->|\Z)
-  | <(?P<raw>script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button|canvas|video|audio)\b.*?
+  | <(?P<raw>script|style|noscript|template|textarea|title|svg|annotation|iframe|object|select|button|canvas|video|audio)\b.*?
     (?:</(?P=raw)\s*>|\Z)
   | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
   | <[!?][^>]*+>
@@ -55,18 +66,47 @@ def _is_junk(tag: str, attributes: dict[str, str], rest: str, in_article: bool)
         return True
     if tag in ("html", "body") or not rest:
         return False
-    if re.search(r"(?:^|\s)hidden(?:\s|$|=)", ATTRIBUTE.sub(" ", rest)) or re.search(r"display\s*:\s*none", attributes.get("style", "")):
+    if "hidden" in attributes or re.search(r"(?:^|\s)hidden(?:\s|/|$)", ATTRIBUTE.sub(" ", rest)):
+        return True
+    if re.search(r"display\s*:\s*none", attributes.get("style", "").lower()):
         return True
     names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().split()
-    # The class of an article often tells what surrounds it, as in has-comments.
-    words = names if tag in ("article", "main") else [w for n in names for w in re.split(r"[-_]", n)]
-    return not JUNK_NAMES.isdisjoint(words)
+    # The class of an article often tells what surrounds it, as in has-comments, and that of a phrase what it is about.
+    whole = tag in ("article", "main") or tag not in BLOCKS
+    return any(_names_junk([n] if whole else re.split(r"[-_]+", n)) for n in names)
+
+
+def _names_junk(words: list[str]) -> bool:
+    things = [w for w in words if w not in FORMS and not w.isdigit()]
+    return bool(things) and (things[-1] in JUNK_THINGS or not JUNK_NAMES.isdisjoint(things))
+
+
+def _attributes(rest: str | None) -> dict[str, str]:
+    return {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(rest)} if rest else {}
+
+
+def _still_muted(muted: tuple[str, int, int], tag: str, end: bool, depth: int) -> tuple[str, int, int] | None:
+    """What ``muted`` is after a tag: None where the tag ends the element."""
+    name, level, inside = muted
+    if depth != level:
+        return muted
+    if name == "p" and tag in BLOCKS and not end:
+        return None
+    if tag != name:
+        return muted
+    # A new item ends the last one, while phrases can hold others.
+    if name in BLOCKS or end and not inside:
+        return None
+    return name, level, inside + (-1 if end else 1)
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """(container path, text, characters outside links) of the blocks of a page that may belong to an article."""
     out, stack, words, at = [], [("", "", False, False)], [], 0
     prose = links = 0
+    # The junk element without a path of its own that the text is in: its tag, depth in the stack, and like ones inside.
+    muted: tuple[str, int, int] | None = None
+    code = False
 
     def close() -> None:
         nonlocal prose
@@ -78,13 +118,17 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         prose = 0
 
     for m in MARKUP.finditer(page):
-        if m.start() > at:
+        if m.start() > at and not muted:
             piece = page[at:m.start()]
             piece = html.unescape(piece) if "&" in piece else piece
             words.append(piece)
             prose += 0 if links else len(piece)
         at = m.end()
         tag = (m["tag"] or "").lower()
+        if muted:
+            muted = _still_muted(muted, tag, bool(m["end"]), len(stack))
+        if tag in ("code", "pre"):
+            code = not m["end"]
         if tag == "a":
             links = 0 if m["end"] else 1
         elif tag == "br":
@@ -92,19 +136,24 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         elif tag in BLOCKS:
             close()
             links = 0
-            if tag not in CONTAINERS:
-                continue
-            if m["end"]:
+            if tag in CONTAINERS and m["end"]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
                 if depth:
                     del stack[depth:]
+                    muted = muted if muted and muted[1] <= len(stack) else None
                 continue
+        if tag not in CONTAINERS:
+            # Words in code are often marked as comments and the like.
+            if m["rest"] and not (muted or m["end"] or code or tag in EMPTY_TAGS) and _is_junk(
+                    tag, _attributes(m["rest"]), m["rest"].lower(), True):
+                muted = tag, len(stack), 0
+        else:
             _, path, junk, in_article = stack[-1]
-            attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m["rest"])} if m["rest"] else {}
-            junk = junk or _is_junk(tag, attributes, m["rest"].lower(), in_article)
+            attributes = _attributes(m["rest"])
+            junk = junk or bool(muted) or _is_junk(tag, attributes, m["rest"].lower(), in_article)
             classes = "".join("." + c for c in sorted(re.sub(r"\d+", "0", attributes.get("class", "")).lower().split()))
             stack.append((tag, f"{path}/{tag}{classes}", junk, in_article or tag in ("article", "main")))
-    if at < len(page):
+    if at < len(page) and not muted:
         words.append(html.unescape(page[at:]))
         prose += 0 if links else len(page) - at
     close()
@@ -167,6 +216,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     url, text and n_chars, one row per row of ``pages``. Blocks of text are in page
     order, a line each, with white space inside them reduced to single spaces. Null,
     empty or textless pages give an empty text; pages without a host vote together.
+    An empty table gives an empty result. Pages are worked on whole, a batch of them in
+    memory at a time.
     """
     pages = pages.select("page_id", "url", host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
