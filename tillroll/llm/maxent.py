@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -81,7 +82,7 @@ def _chunks(texts: list[bytes], vocabulary: Vocabulary) -> Iterator[tuple[int, l
             codes = np.zeros(n, np.int64)
             inside = np.ones(n, bool)
             inside[ends - 1] = False
-            codes[inside] = np.fromiter((vocabulary[w] for ws in words for w in ws), np.int64, n - len(words))
+            codes[inside] = np.fromiter(map(vocabulary.__getitem__, chain.from_iterable(words)), np.int64, n - len(words))
             yield first, words, codes, np.concatenate([[0], ends[:-1]])
             first, words, n = i + 1, [], 0
 
@@ -100,13 +101,14 @@ def _features(codes: np.ndarray, begins: np.ndarray, v: Vocabulary) -> tuple[lis
     return [v.buckets[one], v.buckets[two], pair, v.classes[three]], v.classes[codes]
 
 
-def _log_softmax(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    z = weights[0][features[0]]
+def _class_sums(weights: np.ndarray, features: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of weights of each class at every token, less the largest one; its exponential; and the total of those."""
+    sums = weights[0].take(features[0], 0)
     for w, f in zip(weights[1:], features[1:]):
-        z += w[f]
-    z -= z.max(1, keepdims=True)
-    z -= np.log(np.exp(z).sum(1, keepdims=True))
-    return z
+        sums += w.take(f, 0)
+    sums -= sums.max(1, keepdims=True)
+    parts = np.exp(sums)
+    return sums, parts, parts.sum(1)
 
 
 def _sum_over_tasks(docs: DataFrame, add, vocabulary: tuple) -> np.ndarray:
@@ -146,12 +148,13 @@ def _add_counts(total: np.ndarray, features: list[np.ndarray], classes: np.ndarr
 
 def _add_gradient(weights: np.ndarray):
     def add(total: np.ndarray, features: list[np.ndarray], classes: np.ndarray) -> None:
-        wrong = -np.exp(_log_softmax(weights, features))
+        _, wrong, total_parts = _class_sums(weights, features)
+        wrong /= -total_parts[:, None]
         wrong[np.arange(len(classes)), classes] += 1
         for t, f in zip(total, features):
             order = np.argsort(f, kind="stable")
             first = np.flatnonzero(np.diff(f[order], prepend=-1))
-            t[f[order[first]]] += np.add.reduceat(wrong[order], first)
+            t[f[order[first]]] += np.add.reduceat(wrong.take(order, 0), first)
     return add
 
 
@@ -230,7 +233,8 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
         for batch in batches:
             for first, words, codes, begins in _chunks(batch.column(1).to_pylist(), v):
                 features, classes = _features(codes, begins, v)
-                by_class = _log_softmax(weights, features)[np.arange(len(codes)), classes] / np.log(10)
+                sums, _, total = _class_sums(weights, features)
+                by_class = (sums[np.arange(len(codes)), classes] - np.log(total)) / np.log(10)
                 log_count = v.log_counts[codes]
                 rare = codes >= v.common
                 lengths = np.diff(begins, append=len(codes))
