@@ -28,7 +28,9 @@ STRIDE = 512
 CHUNK_TEXTS = 500
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 1_500_000
-LINE_WORDS = 256
+LINE_WORDS = 4096
+# A control character between spaces, which ends each word of a line.
+MARK = b" \x01 "
 
 BLOCKS = ("file int, start_in_file long, n_tokens long, doc_ids array<long>, lengths array<long>, "
           "checkpoints array<long>, bits binary")
@@ -49,6 +51,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.words: dict[bytes, bytes] = {}
+        mark = self._ids(MARK.decode())
+        self.mark = mark[0] if len(mark) == 1 else -1
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``."""
@@ -62,15 +66,22 @@ class WordEncoder:
         return [b"".join(map(known, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode ``words`` as one line; where a token begins in it tells its word."""
-        decoded = [w.decode("utf-8", "replace") for w in words]
-        line = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        ends = np.cumsum([len(w) + 1 for w in decoded])
-        cuts = np.searchsorted([begin for begin, _ in line.offsets], ends) * self.dtype.itemsize
-        packed, begin = np.array(line.ids, self.dtype).tobytes(), 0
-        for word, end in zip(words, cuts.tolist()):
+        """Encode ``words`` as one line in which a mark follows each of them."""
+        line = b"".join([w + MARK for w in words]).decode("utf-8", "replace")
+        ids = np.array(self._ids(line), self.dtype)
+        ends = np.flatnonzero(ids == self.mark)
+        if len(ends) != len(words):
+            # A word holds the mark itself, or the tokenizer has no id for it.
+            self.words.update((w, np.array(self._ids(w.decode("utf-8", "replace")), self.dtype).tobytes()) for w in words)
+            return
+        packed, begin, size = ids.tobytes(), 0, self.dtype.itemsize
+        for word, end in zip(words, (ends * size).tolist()):
             self.words[word] = packed[begin:end]
-            begin = end
+            begin = end + size
+
+    def _ids(self, text: str) -> list[int]:
+        # The batch call is the one that can leave out the places of tokens in the text.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=2)
