@@ -52,6 +52,20 @@ def test_sales_stream_restarts_without_loss_or_repeats(spark):
     assert quarantined.count() == rejected_sales(src).count() == 2
 
 
+def test_stream_takes_many_small_files_at_once(spark):
+    src = sales_df(spark, [sale(i % 3, i, 1 + i, "2.00", dt.datetime(2024, 1 + i % 6, 2), julian(dt.date(2023, 12, 1)))
+                           for i in range(12)])
+    facts, batches = [], []
+    for size in (streams.MICRO_BATCH_BYTES, 1):
+        wh = _warehouse(spark, "sizes")
+        jobs.append_landing(wh, "store_sales", src)     # a file for each of six months
+        query = streams.start_sales_to_fact(wh, size)
+        streams.run_until_caught_up(query)
+        batches.append(sum(p["numInputRows"] > 0 for p in query.recentProgress))
+        facts.append(sorted(map(tuple, spark.table(wh.name(*jobs.FACT)).drop(jobs.SILVER).collect())))
+    assert batches == [1, 6] and facts[0] == facts[1] and len(facts[0]) == 12
+
+
 def test_customer_stream_equals_batch_history(spark):
     wh = _warehouse(spark, "cstream")
     rows = [customer(1, "Ann", ts(1)), customer(2, "Bo", ts(1)), customer(1, "Ann ", ts(2)),

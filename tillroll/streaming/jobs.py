@@ -13,6 +13,10 @@ rows:
 * customer micro-batches are staged by batch id, and the history of the
   keys they touch is recomputed from all staged rows of those keys, so a
   delivery split across micro-batches is still one delivery.
+
+A micro-batch takes as many files as fit ``MICRO_BATCH_BYTES``. Each one rewrites the dates it
+touches and publishes what depends on them, so a stream that catches up on many small files
+does that once for all of them, not once for each.
 """
 
 from __future__ import annotations
@@ -40,11 +44,12 @@ from tillroll.sources.tables import (
     table_present,
 )
 
+MICRO_BATCH_BYTES = 2 * 1024**3
 REJECT_COLUMNS = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_number", "ss_quantity",
                   "ss_sales_price", STAMP]
 
 
-def read_ledger_stream(wh: Warehouse, name: str, stream: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_ledger_stream(wh: Warehouse, name: str, stream: str, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Rows of the raw ledger ``name`` that ``stream`` has not read yet, as a stream of its files.
 
     Spark remembers which files a stream has read. Files that maintenance rewrote are new
@@ -58,7 +63,7 @@ def read_ledger_stream(wh: Warehouse, name: str, stream: str, max_files_per_trig
         # Known from its start, so that maintenance leaves alone what it has yet to read.
         position = FLOOR_TS
         commit_watermark(wh, "raw", f"{name}/{stream}", position)
-    return (wh.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (wh.spark.readStream.schema(schema).option("maxBytesPerTrigger", micro_batch_bytes)
             .option("recursiveFileLookup", True).parquet(f"{base}{{{','.join(folders)}}}")
             .filter(~F.contains(F.col("_metadata.file_path"), F.lit("/_versions/")) | (F.col(STAMP) > ts_literal(position))))
 
@@ -81,10 +86,10 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.caught_up()
 
 
-def start_rejected_sales(wh: Warehouse, max_files_per_trigger: int = 1) -> StreamingQuery:
+def start_rejected_sales(wh: Warehouse, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> StreamingQuery:
     """Append every rejected sales row, with its first broken rule, to the quarantine table."""
     newest = jobs.landed_watermark(wh, "store_sales")
-    src = read_ledger_stream(wh, "store_sales", "rejected_sales", max_files_per_trigger)
+    src = read_ledger_stream(wh, "store_sales", "rejected_sales", micro_batch_bytes)
     rejects = src.filter(~is_valid_sale()).select(*REJECT_COLUMNS, reject_reason().alias("reject_reason"))
     query = (rejects.writeStream.format("parquet").outputMode("append")
              .option("path", wh.path("clean", "stream_sales_rejects"))
@@ -107,14 +112,14 @@ def _upsert_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: int, then=Non
         then(run_ts)
 
 
-def start_sales_to_fact(wh: Warehouse, max_files_per_trigger: int = 1, then=None) -> StreamingQuery:
+def start_sales_to_fact(wh: Warehouse, micro_batch_bytes: int = MICRO_BATCH_BYTES, then=None) -> StreamingQuery:
     """Upsert each micro-batch of the sales ledger into the clean fact, newest arrival winning.
 
     Rejected rows of the batch are written to the quarantine under their
     batch id, so re-running a batch replaces rather than repeats them.
     """
     newest = jobs.landed_watermark(wh, "store_sales")
-    src = read_ledger_stream(wh, "store_sales", "sales_to_fact", max_files_per_trigger)
+    src = read_ledger_stream(wh, "store_sales", "sales_to_fact", micro_batch_bytes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rej = batch.filter(~is_valid_sale()).select(*REJECT_COLUMNS, reject_reason().alias("reject_reason"),
@@ -130,17 +135,17 @@ def start_sales_to_fact(wh: Warehouse, max_files_per_trigger: int = 1, then=None
     return _with_position(wh, "store_sales", "sales_to_fact", newest, query)
 
 
-def start_monthly_category_sales(wh: Warehouse, max_files_per_trigger: int = 1) -> StreamingQuery:
+def start_monthly_category_sales(wh: Warehouse, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> StreamingQuery:
     """Keep the fact current from the sales stream and republish the mart after each micro-batch."""
-    return start_sales_to_fact(wh, max_files_per_trigger,
+    return start_sales_to_fact(wh, micro_batch_bytes,
                                then=lambda run_ts: jobs.refresh_sales_mart(wh, run_ts))
 
 
-def start_customer_history(wh: Warehouse, max_files_per_trigger: int = 1) -> StreamingQuery:
+def start_customer_history(wh: Warehouse, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> StreamingQuery:
     """Merge each micro-batch of the customer ledger into the type-2 customer history."""
     name, key = "customer_dim", DIMENSION_KEYS["customer_dim"]
     newest = jobs.landed_watermark(wh, name)
-    src = read_ledger_stream(wh, name, "customer_history", max_files_per_trigger)
+    src = read_ledger_stream(wh, name, "customer_history", micro_batch_bytes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
