@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.rules import is_valid_sale, reject_reason
-from tillroll.operators.clean import STAMP, clean_fact, ts_literal
+from tillroll.operators.clean import STAMP, ts_literal, valid_typed_sales
 from tillroll.operators.history import build_history, delivery_rows
 from tillroll.operators.incremental import FLOOR_TS
 from tillroll.plans import jobs
@@ -100,12 +100,12 @@ def start_rejected_sales(wh: Warehouse, micro_batch_bytes: int = MICRO_BATCH_BYT
 
 def _upsert_sales_batch(wh: Warehouse, batch: DataFrame, batch_id: int, then=None) -> None:
     run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    fresh = clean_fact(batch).withColumn(jobs.SILVER, ts_literal(run_ts))
+    fresh = valid_typed_sales(batch)
     if fresh.isEmpty():
         return
     target = jobs._fact_table(wh)
     if target is None:
-        jobs.create_fact(wh, fresh)
+        jobs.create_fact(wh, fresh, run_ts)
     else:
         jobs.apply_fact_batch(wh, target, fresh, run_ts, newest_wins=True)
     if then is not None:
