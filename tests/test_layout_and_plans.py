@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tests.helpers import julian, sale, sales_df, ts
+from tillroll.operators import layout
 from tillroll.operators.clean import STAMP, clean_fact
 from tillroll.operators.incremental import extract_incremental
 from tillroll.operators.layout import compact_files, partition_file_stats, zorder_cluster
@@ -58,6 +59,15 @@ def test_compaction_rewrites_only_fragmented_partitions(spark):
     assert compact_files(wh, *jobs.FACT, jobs.DATE_COL, target_bytes=64 * 1024 * 1024) == []
 
 
+def test_compaction_gives_each_file_a_task(spark, monkeypatch):
+    wh, written = _warehouse(spark, "tasks"), []
+    create_table(wh, _many_sales(spark, n=600, days=25).repartition(3), *jobs.FACT, [jobs.DATE_COL], sized=False)
+    monkeypatch.setattr(layout, "replace_partitions", lambda wh_, rows, *args, **kwargs: written.append(rows))
+    assert len(compact_files(wh, *jobs.FACT, jobs.DATE_COL)) == 25
+    dates = written[0].groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(jobs.DATE_COL).alias("dates"))
+    assert written[0].count() == 600 and {r.dates for r in dates.collect()} == {1}
+
+
 def test_zorder_keeps_rows_and_narrows_files(spark):
     wh = _warehouse(spark, "zorder")
     fact = _many_sales(spark, n=6000, days=2)
