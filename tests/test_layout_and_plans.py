@@ -68,6 +68,16 @@ def test_compaction_gives_each_file_a_task(spark, monkeypatch):
     assert written[0].count() == 600 and {r.dates for r in dates.collect()} == {1}
 
 
+def test_repeat_report_compares_few_rows_in_a_task(spark, small, monkeypatch):
+    want = sorted(map(tuple, sales_reports.duplicate_delivery_report(spark, small).collect()))
+    monkeypatch.setattr(sales_reports, "ROWS_PER_TASK", 500)
+    report = sales_reports.duplicate_delivery_report(spark, small)
+    tasks = -(-spark.read.parquet(f"{small}/store_sales.parquet").count() // 500)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning(ss_sold_date_sk") == 1
+    assert sorted(map(tuple, report.collect())) == want
+
+
 def test_zorder_keeps_rows_and_narrows_files(spark):
     wh = _warehouse(spark, "zorder")
     fact = _many_sales(spark, n=6000, days=2)
