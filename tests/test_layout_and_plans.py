@@ -15,6 +15,7 @@ from tillroll.operators.layout import compact_files, partition_file_stats, zorde
 from tillroll.plans import churn_history, dimension_reports, jobs, marts, sales_reports
 from tillroll.plans.maintenance import zorder_table
 from tillroll.session import new_warehouse_root
+from tillroll.sources import tables
 from tillroll.sources.tables import Warehouse, create_table, replace_partitions
 
 
@@ -68,6 +69,16 @@ def test_compaction_gives_each_file_a_task(spark, monkeypatch):
     assert written[0].count() == 600 and {r.dates for r in dates.collect()} == {1}
 
 
+def test_tables_are_written_again_in_small_pieces(spark, tmp_path, monkeypatch):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    _many_sales(spark, n=3000, days=1).coalesce(1).write.option("parquet.block.size", 8192).parquet(f"{tmp_path}/one")
+    monkeypatch.setattr(tables, "READ_BYTES", 4096)
+    tables.write_sized(spark.read.parquet(f"{tmp_path}/one"), f"{tmp_path}/again", sized=False)
+    again = spark.read.parquet(f"{tmp_path}/again")
+    assert again.count() == 3000 and len(again.inputFiles()) > 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_repeat_report_compares_few_rows_in_a_task(spark, small, monkeypatch):
     want = sorted(map(tuple, sales_reports.duplicate_delivery_report(spark, small).collect()))
     monkeypatch.setattr(sales_reports, "ROWS_PER_TASK", 500)
