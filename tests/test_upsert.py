@@ -42,6 +42,16 @@ def test_whole_rows_are_shuffled_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_dates_are_dealt_to_tasks_by_their_rows(spark, monkeypatch):
+    # Made-up sales: 120 lines on 40 dates.
+    rows = valid_typed_sales(sales_df(spark, [sale(i, i, 1, "1.00", ts(1), D1 + i % 40) for i in range(120)]))
+    located = upsert.locate_newest(rows, SALE_KEYS, PART, STAMP).localCheckpoint()
+    monkeypatch.setattr(upsert, "ROWS_AT_ONCE", 10)
+    merged = upsert.merge_partitions(rows, located, SALE_KEYS, PART, STAMP)
+    assert f"hashpartitioning({PART}" in (plan := merged._jdf.queryExecution().executedPlan().toString())
+    assert ", 12), REPARTITION_BY_NUM" in plan and merged.count() == 120
+
+
 def test_known_sales_sent_again_rewrite_nothing(spark):
     wh, sales = _warehouse(spark, "again"), [sale(i, i, 1, "1.00", ts(1), D1 + i % 2) for i in range(6)]
     jobs.create_fact(wh, valid_typed_sales(sales_df(spark, sales)), ts(1))
