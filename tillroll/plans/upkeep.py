@@ -26,6 +26,8 @@ from tillroll.sources.ledgers import DIMENSION_KEYS, LEDGERS
 from tillroll.sources.tables import Warehouse, expire_replaced, read_watermark, reattach_table, replace_partitions, replace_table
 
 ALL_DAYS = dt.datetime(9999, 1, 1)
+# Most sale keys that are sent to every task, some 20 MB.
+BROADCAST_KEYS = 1_000_000
 CUSTOMER_COPIES = (("marts", "customer_churn_120", "customer_id"), ("clean", "stream_customer_rows", "c_customer_sk"),
                    ("clean", "customer_dim", "c_customer_sk"))
 
@@ -108,9 +110,18 @@ def _withdraw_sales(wh: Warehouse, faulty: Column) -> None:
         return
     # Receipt numbers grow with time, so their range keeps most row groups unread.
     in_range = F.col("ss_ticket_number").between(low, high)
-    left = ledger.filter(~faulty & in_range & (F.col(STAMP) <= ts_literal(loaded))).join(keys, SALE_KEYS, "left_semi")
-    wanted = clean_fact(left).withColumn(jobs.SILVER, ts_literal(loaded)).select(*fact.columns).checkpoint()
-    current = fact.filter(in_range).join(keys, SALE_KEYS, "left_semi").checkpoint()
+    left = ledger.filter(~faulty & in_range & (F.col(STAMP) <= ts_literal(loaded)))
+    # Few sales were delivered at other times too. They are found by their keys alone, so that
+    # whole rows of the ledger and the fact stay where they are.
+    known = left.select(*SALE_KEYS).join(keys, SALE_KEYS, "left_semi").distinct().checkpoint()
+    known = known.withColumn("_known", F.lit(True))
+    if known.count() <= BROADCAST_KEYS:
+        known = F.broadcast(known)
+    wanted = clean_fact(left.join(known, SALE_KEYS, "left_semi").select(*left.columns))
+    wanted = wanted.withColumn(jobs.SILVER, ts_literal(loaded)).select(*fact.columns).checkpoint()
+    # All other sales of the period have a faulty stamp in the fact as well.
+    current = (fact.filter(in_range).join(known, SALE_KEYS, "left")
+               .filter(faulty | F.col("_known")).select(*fact.columns).checkpoint())
     a, b = current.drop(jobs.SILVER), wanted.drop(jobs.SILVER)
     dates = a.exceptAll(b).select(jobs.DATE_COL).union(b.exceptAll(a).select(jobs.DATE_COL)).distinct()
     touched = sorted(r[0] for r in dates.collect())
