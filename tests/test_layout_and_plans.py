@@ -12,7 +12,7 @@ from tillroll.operators import layout
 from tillroll.operators.clean import STAMP, clean_fact
 from tillroll.operators.incremental import extract_incremental
 from tillroll.operators.layout import compact_files, partition_file_stats, zorder_cluster
-from tillroll.plans import churn_history, dimension_reports, jobs, marts, sales_reports
+from tillroll.plans import churn_history, dimension_reports, jobs, maintenance, marts, sales_reports
 from tillroll.plans.maintenance import zorder_table
 from tillroll.session import new_warehouse_root
 from tillroll.sources import tables
@@ -114,6 +114,32 @@ def test_zorder_keeps_rows_and_narrows_files(spark):
     assert sorted(map(tuple, spark.table(wh.name(*jobs.FACT)).collect())) == rows
 
 
+def test_zorder_sorts_partitions_of_one_file_without_a_shuffle(spark, monkeypatch):
+    wh, stay = _warehouse(spark, "inplace"), set()
+    create_table(wh, _many_sales(spark, n=1200, days=3).coalesce(1), *jobs.FACT, [jobs.DATE_COL], sized=False)
+    # One date in several files, which have to be clustered together.
+    split, last = julian(dt.date(2023, 12, 4)), julian(dt.date(2023, 12, 3))
+    more = spark.table(wh.name(*jobs.FACT)).filter(F.col(jobs.DATE_COL) == last).withColumn(jobs.DATE_COL, F.lit(split))
+    replace_partitions(wh, more.repartition(4), *jobs.FACT, jobs.DATE_COL, [split], sized=False)
+    rows = sorted(map(tuple, spark.table(wh.name(*jobs.FACT)).collect()))
+    cluster = layout.zorder_cluster
+
+    def watched(df, *args, in_place, **kwargs):
+        stay.update(d for d, in df.filter(in_place).select(jobs.DATE_COL).distinct().collect())
+        return cluster(df, *args, in_place=in_place, **kwargs)
+
+    monkeypatch.setattr(maintenance, "zorder_cluster", watched)
+    zorder_table(wh, *jobs.FACT, ["ss_item_sk", "ss_customer_sk"], jobs.DATE_COL)
+    assert stay == {julian(dt.date(2023, 12, d)) for d in (1, 2, 3)}
+    assert sorted(map(tuple, spark.table(wh.name(*jobs.FACT)).collect())) == rows
+    assert set(_files(spark, wh).values()) == {1}
+    # Inside a file, neighbours are close in both columns.
+    for date in (split, last):
+        t = spark.table(wh.name(*jobs.FACT)).filter(F.col(jobs.DATE_COL) == date).select("ss_item_sk", "ss_customer_sk").toPandas()
+        near = t.diff().abs().mean()
+        assert near["ss_item_sk"] < 97 / 6 and near["ss_customer_sk"] < 131 / 6
+
+
 def test_zorder_cluster_sorts_within_partitions(spark):
     df = spark.range(1000).select((F.col("id") % 10).alias("a"), (F.col("id") % 7).alias("b"), "id")
     out = zorder_cluster(df, ["a", "b"], rows_per_file=100)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillroll.operators.layout import partition_file_stats, zorder_cluster
 from tillroll.plans import jobs
 from tillroll.plans.pipeline_queries import PERIOD, new_warehouse
 from tillroll.sources import fs
-from tillroll.sources.tables import LAYERS, Warehouse, reattach_table, replace_table
+from tillroll.sources.tables import LAYERS, READ_BYTES, Warehouse, partition_files, reattach_table, replace_table
 
 FACT_OUT = ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_number", "ss_quantity",
             "ss_sales_price", "ss_net_paid"]
@@ -33,10 +35,14 @@ def reattach_all(wh: Warehouse) -> list[str]:
 def zorder_table(wh: Warehouse, layer: str, table: str, cols, by: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite a partitioned table clustered on ``cols`` inside each ``by`` partition.
 
-    Readers of a partition see its old files or its new ones, never a mix.
+    Readers of a partition see its old files or its new ones, never a mix. A partition that
+    lies in one file which a task reads whole is sorted there; only others are shuffled.
     """
     t = reattach_table(wh.spark, wh.name(layer, table), wh.path(layer, table))
-    clustered = zorder_cluster(t, cols, [by], rows_per_file=rows_per_file)
+    files = partition_files(wh.spark, wh.path(layer, table))
+    whole = [unquote(d.split("=", 1)[1]) for d, (n, size) in files.items() if n == 1 and size <= READ_BYTES]
+    in_place = F.col(by).cast("string").isin(whole)
+    clustered = zorder_cluster(t, cols, [by], rows_per_file=rows_per_file, in_place=in_place)
     return replace_table(wh, clustered, layer, table, [by], rows_per_file, sized=False)
 
 
