@@ -79,6 +79,21 @@ def test_tables_are_written_again_in_small_pieces(spark, tmp_path, monkeypatch):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
 
 
+def test_appended_rows_are_read_in_small_pieces(spark, monkeypatch):
+    wh, sizes = _warehouse(spark, "append"), []
+    monkeypatch.setattr(tables, "READ_BYTES", 4096)
+    batch = _many_sales(spark, n=20, days=1)
+    hint = type(batch).hint
+
+    def watched(df, *args):
+        sizes.append(int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        return hint(df, *args)
+
+    tables.append_batch(wh, batch, "raw", "store_sales")
+    monkeypatch.setattr(type(batch), "hint", watched)
+    assert tables.append_batch(wh, batch, "raw", "store_sales").count() == 40 and sizes == [4096]
+
+
 def test_repeat_report_compares_few_rows_in_a_task(spark, small, monkeypatch):
     want = sorted(map(tuple, sales_reports.duplicate_delivery_report(spark, small).collect()))
     monkeypatch.setattr(sales_reports, "ROWS_PER_TASK", 500)
