@@ -302,6 +302,16 @@ def test_every_training_document_corrects_the_weights(session, monkeypatch):
     assert sorted(i for ids in corrected for i in ids) == sorted(counted)
 
 
+def test_gradients_are_summed_by_feature():
+    # Made-up features: one that is frequent, one at the limit, and rare ones.
+    keys = np.array([4095] * 50 + [7] * maxent.FEW + [7, 3, 3, 0] + list(range(100, 140)))
+    keys = np.random.default_rng(1).permutation(keys)
+    rows = np.random.default_rng(2).integers(-9, 9, (len(keys), maxent.CLASSES)).astype(np.float32)
+    found, sums = maxent._sums_by_key(rows, keys)
+    assert list(found) == sorted(set(keys.tolist()))
+    assert all((total == rows[keys == key].sum(0)).all() for key, total in zip(found, sums))
+
+
 def test_toxicity_is_learned_from_labels(session, odd, empty):
     """The insults are invented words, planted in half of the texts."""
     rng = random.Random(4)

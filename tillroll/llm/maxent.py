@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +38,8 @@ FEATURES = 4
 CHUNK_TOKENS = 1 << 14
 # Each round takes its own slice, so there are as many slices as rounds.
 ROUNDS, RATE = 3, 0.5
+# Features that occur at most so often in a chunk are summed together.
+FEW = 16
 
 
 class Vocabulary(dict):
@@ -71,20 +72,24 @@ def _vocabulary(words: bytes, counts: bytes, n_texts: int) -> Vocabulary:
     return Vocabulary(words.split(), np.frombuffer(counts, np.int64), n_texts)
 
 
-def _chunks(texts: list[bytes], vocabulary: Vocabulary) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
-    """(first text, words, codes, where texts begin in them) of runs of texts of about ``CHUNK_TOKENS``."""
-    first, words, n = 0, [], 0
-    for i, text in enumerate(texts):
-        words.append(text.lower().split())
-        n += len(words[-1]) + 1
-        if n >= CHUNK_TOKENS or i + 1 == len(texts):
-            ends = np.cumsum([len(w) + 1 for w in words])
-            codes = np.zeros(n, np.int64)
-            inside = np.ones(n, bool)
-            inside[ends - 1] = False
-            codes[inside] = np.fromiter(map(vocabulary.__getitem__, chain.from_iterable(words)), np.int64, n - len(words))
-            yield first, words, codes, np.concatenate([[0], ends[:-1]])
-            first, words, n = i + 1, [], 0
+def _encoded(text: bytes, vocabulary: Vocabulary) -> tuple[bytes, list[tuple[bytes, int]]]:
+    """The codes of a text's words and its end, as 32-bit integers, and how often each rare word occurs."""
+    words = text.lower().split()
+    codes = np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))
+    rare = Counter(words[i] for i in np.flatnonzero(codes >= vocabulary.common))
+    return codes.tobytes() + bytes(4), list(rare.items())
+
+
+def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first text, the one after the last, codes, where texts begin in them) of encoded texts, about ``CHUNK_TOKENS`` at once."""
+    first, n = 0, 0
+    for i, text in enumerate(texts, 1):
+        n += len(text) // 4
+        if n >= CHUNK_TOKENS or i == len(texts):
+            codes = np.frombuffer(b"".join(texts[first:i]), np.int32).astype(np.int64)
+            ends = np.cumsum([len(t) // 4 for t in texts[first:i]])
+            yield first, i, codes, np.concatenate([[0], ends[:-1]])
+            first, n = i, 0
 
 
 def _features(codes: np.ndarray, begins: np.ndarray, v: Vocabulary) -> tuple[list[np.ndarray], np.ndarray]:
@@ -112,14 +117,14 @@ def _class_sums(weights: np.ndarray, features: list[np.ndarray]) -> tuple[np.nda
 
 
 def _sum_over_tasks(docs: DataFrame, add, vocabulary: tuple) -> np.ndarray:
-    """The sum over all documents of what ``add`` puts into an array of (FEATURES, BUCKETS, CLASSES).
+    """The sum over all encoded documents of what ``add`` puts into an array of (FEATURES, BUCKETS, CLASSES).
 
     Rows of the array are summed by Spark, so the driver gets one array whatever the number of tasks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, total, any_text = _vocabulary(*vocabulary), np.zeros((FEATURES, BUCKETS, CLASSES), np.float32), False
         for batch in batches:
-            for _, _, codes, begins in _chunks(batch.column(0).to_pylist(), v):
+            for _, _, codes, begins in _chunks(batch.column(0).to_pylist()):
                 any_text = True
                 add(total, *_features(codes, begins, v))
         if any_text:
@@ -134,7 +139,7 @@ def _sum_over_tasks(docs: DataFrame, add, vocabulary: tuple) -> np.ndarray:
                 sums[part] = sums[part] + x if part in sums else x
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "x"])
 
-    parts = docs.select("text").mapInArrow(run, "part int, x binary").repartition("part").sortWithinPartitions("part", "x")
+    parts = docs.select("codes").mapInArrow(run, "part int, x binary").repartition("part").sortWithinPartitions("part", "x")
     out = np.zeros((FEATURES * BUCKETS // 64, 64 * CLASSES))
     for r in parts.mapInArrow(merge, "part int, x binary").collect():
         out[r["part"]] = np.frombuffer(r["x"], np.float64)
@@ -146,15 +151,32 @@ def _add_counts(total: np.ndarray, features: list[np.ndarray], classes: np.ndarr
         t += np.bincount(f * CLASSES + classes, minlength=t.size).reshape(t.shape)
 
 
+def _sums_by_key(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, all below 65,536, and the sum of the rows of each.
+
+    Most keys have few rows: these are added for all such keys at once, first rows, second
+    rows and so on. The few frequent keys are summed one by one.
+    """
+    order = np.argsort(keys.astype(np.uint16), kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    times = np.diff(first, append=len(order))
+    sums = rows.take(order[first], 0)
+    for i in np.flatnonzero(times > FEW):
+        sums[i] = rows.take(order[first[i]:first[i] + times[i]], 0).sum(0)
+    for turn in range(1, FEW):
+        more = np.flatnonzero((times > turn) & (times <= FEW))
+        sums[more] += rows.take(order[first[more] + turn], 0)
+    return keys[order[first]], sums
+
+
 def _add_gradient(weights: np.ndarray):
     def add(total: np.ndarray, features: list[np.ndarray], classes: np.ndarray) -> None:
         _, wrong, total_parts = _class_sums(weights, features)
         wrong /= -total_parts[:, None]
         wrong[np.arange(len(classes)), classes] += 1
         for t, f in zip(total, features):
-            order = np.argsort(f, kind="stable")
-            first = np.flatnonzero(np.diff(f[order], prepend=-1))
-            t[f[order[first]]] += np.add.reduceat(wrong.take(order, 0), first)
+            keys, sums = _sums_by_key(wrong, f)
+            t[keys] += sums
     return add
 
 
@@ -217,6 +239,22 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
     n, distinct = map(int, sizes.sum(0))
     log_class, log_all = np.log10(sizes.sum(1) + 1), float(np.log10(n + distinct + 1))
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, row = _vocabulary(*vocabulary), TaskContext.get().partitionId() << 40
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for first in range(0, len(texts), 256):
+                codes, rare = zip(*[_encoded(text, v) for text in texts[first:first + 256]])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.arange(row, row + len(codes))), batch.column(0)[first:first + 256], batch.column(2)[first:first + 256],
+                    pa.array(codes, pa.binary()), pa.array(rare, pa.map_(pa.binary(), pa.int64()))],
+                    ["row", "doc_id", "held_out", "codes", "rare"])
+                row += len(codes)
+
+    # Words are looked up once, not again in each pass over the texts.
+    encoded = saved(docs.select("doc_id", "text", "held_out").mapInArrow(
+        encode, "row long, doc_id long, held_out boolean, codes binary, rare map<binary,long>"), "encoded")
+    training = encoded.where("not held_out")
     seen = _sum_over_tasks(training, _add_counts, vocabulary)
     usual = (seen[0].sum(0) + 1) / (n + CLASSES)
     of_bucket = seen.sum(2, keepdims=True)
@@ -229,28 +267,22 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
     weights = weights.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, row = _vocabulary(*vocabulary), TaskContext.get().partitionId() << 40
+        v = _vocabulary(*vocabulary)
         for batch in batches:
-            for first, words, codes, begins in _chunks(batch.column(1).to_pylist(), v):
+            for first, last, codes, begins in _chunks(batch.column(3).to_pylist()):
                 features, classes = _features(codes, begins, v)
                 sums, _, total = _class_sums(weights, features)
                 by_class = (sums[np.arange(len(codes)), classes] - np.log(total)) / np.log(10)
-                log_count = v.log_counts[codes]
-                rare = codes >= v.common
-                lengths = np.diff(begins, append=len(codes))
-                unknown = [dict(Counter(ws[i] for i in np.flatnonzero(rare[b:b + k]))) for ws, b, k in zip(words, begins, lengths)]
+                common = (codes < v.common).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(words))), batch.column(0)[first:first + len(words)],
-                    batch.column(2)[first:first + len(words)], pa.array(lengths), pa.array(np.add.reduceat((~rare).astype(np.int64), begins)),
-                    pa.array(np.add.reduceat(log_count, begins)), pa.array(np.add.reduceat(by_class - log_class[classes], begins)),
-                    pa.array([list(u.items()) for u in unknown], pa.map_(pa.binary(), pa.int64()))],
-                    ["row", "doc_id", "held_out", "n_tokens", "common", "log_counts", "model", "rare"])
-                row += len(words)
-
-    scored = saved(docs.select("doc_id", "text", "held_out").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, common long, log_counts double, model double, rare map<binary,long>"),
-        "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word", "times")).join(counts, "word").groupBy("row")
+                    *[batch.column(i)[first:last] for i in range(3)], pa.array(np.diff(begins, append=len(codes))),
+                    pa.array(np.add.reduceat(common, begins)), pa.array(np.add.reduceat(v.log_counts[codes], begins)),
+                    pa.array(np.add.reduceat(by_class - log_class[classes], begins))],
+                    ["row", "doc_id", "held_out", "n_tokens", "common", "log_counts", "model"])
+
+    scored = encoded.select("row", "doc_id", "held_out", "codes").mapInArrow(
+        run, "row long, doc_id long, held_out boolean, n_tokens long, common long, log_counts double, model double")
+    rare = (encoded.select("row", F.explode("rare").alias("word", "times")).join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counts")))
     log_counts = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0.0))
     known = F.when(F.lit(n_texts > 0), F.col("common") + F.coalesce("rare_known", F.lit(0))).otherwise(F.lit(0))
