@@ -280,8 +280,8 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7) -> DataFrame
                     pa.array(np.add.reduceat(by_class - log_class[classes], begins))],
                     ["row", "doc_id", "held_out", "n_tokens", "common", "log_counts", "model"])
 
-    scored = encoded.select("row", "doc_id", "held_out", "codes").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, common long, log_counts double, model double")
+    scored = saved(encoded.select("row", "doc_id", "held_out", "codes").mapInArrow(
+        run, "row long, doc_id long, held_out boolean, n_tokens long, common long, log_counts double, model double"), "scored")
     rare = (encoded.select("row", F.explode("rare").alias("word", "times")).join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counts")))
     log_counts = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0.0))
