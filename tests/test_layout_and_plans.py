@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.helpers import julian, sale, sales_df, ts
@@ -94,6 +96,17 @@ def test_appended_rows_are_read_in_small_pieces(spark, monkeypatch):
     assert tables.append_batch(wh, batch, "raw", "store_sales").count() == 40 and sizes == [4096]
 
 
+def test_all_writes_of_a_table_pack_its_files_tightly(spark):
+    wh = _warehouse(spark, "packed")
+    rows = _many_sales(spark, 40)
+    create_table(wh, rows, "clean", "packed", [jobs.DATE_COL])
+    tables.append_batch(wh, rows, "clean", "packed", [jobs.DATE_COL])
+    replace_partitions(wh, rows, "clean", "packed", jobs.DATE_COL, [julian(dt.date(2023, 12, 4))])
+    files = [f for folder in tables.copies(spark, wh.path("clean", "packed")) for f in Path(folder.removeprefix("file:")).rglob("*.parquet")]
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files}
+    assert len(files) == 12 and codecs == {"ZSTD"}
+
+
 def test_repeat_report_compares_few_rows_in_a_task(spark, small, monkeypatch):
     want = sorted(map(tuple, sales_reports.duplicate_delivery_report(spark, small).collect()))
     monkeypatch.setattr(sales_reports, "ROWS_PER_TASK", 500)
