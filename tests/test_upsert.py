@@ -62,3 +62,18 @@ def test_known_sales_sent_again_rewrite_nothing(spark):
     assert jobs.apply_fact_batch(wh, jobs._fact_table(wh), one, ts(3)) == [D1]
     now = live_folders(spark, wh.path(*jobs.FACT))
     assert [d for d in folders if folders[d] != now[d]] == [f"{PART}={D1}"] and len(_rows(jobs._fact_table(wh))) == len(rows)
+
+
+def test_only_fact_rows_on_the_receipts_of_a_batch_are_compared(spark, monkeypatch):
+    # Made-up sales: one line on each of 300 receipts; the batch speaks of the first, the last and a new one.
+    held = valid_typed_sales(sales_df(spark, [sale(1, t, 1, "1.00", ts(1), D1) for t in range(-50, 250)]))
+    batch = valid_typed_sales(sales_df(spark, [sale(2, t, 1, "1.00", ts(2), D2) for t in (-50, 63, 64, 249, 900)]))
+    near = jobs.on_tickets_of(held, batch)
+    assert near.columns == held.columns
+    assert sorted(r.ss_ticket_number for r in near.collect()) == [-50, 63, 64, 249]
+    assert jobs.on_tickets_of(held, batch.filter("false")) is None
+    # Receipts too scattered to be sent around only limit the range.
+    monkeypatch.setattr(jobs, "BROADCAST_BLOCKS", 1)
+    assert jobs.on_tickets_of(held, batch).count() == 300
+    located = upsert.locate_newest(batch, SALE_KEYS, PART, STAMP, held).collect()
+    assert {(r[PART], r._rows) for r in located} == {(D2, 5)}
